@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++: about 0.5%, so a 3%
-# error bound is six standard deviations away.
-DISTINCT_RSD = 0.005
+# Relative standard deviation asked of HyperLogLog++: 1%, so a 3% error
+# bound is three standard deviations away; finer settings cost more time per
+# row than an exact count at this size.
+DISTINCT_RSD = 0.01
 
 # Quantile accuracy: relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
