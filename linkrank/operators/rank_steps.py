@@ -58,6 +58,23 @@ def contrib_explode(adjacency_ranks: DataFrame) -> DataFrame:
     )
 
 
+def contrib_split(distinct: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Split each ranked source's rank evenly over its distinct out-edges.
+
+    The same rows as :func:`contrib_explode`, built without neighbour
+    arrays: the degree is a partial aggregate per source, and the edges meet
+    the node-sized ``(src, deg, rank)`` table in one join, which AQE splits
+    if a hub source makes one partition much larger than the rest.
+    """
+    degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    params = degrees.join(ranks.withColumnRenamed("node", "src"), "src")
+    return distinct.select("src", "dst").join(params, "src").select(
+        "src",
+        F.col("dst").alias("node"),
+        (F.col("rank") / F.col("_deg")).alias("contribution"),
+    )
+
+
 def contrib_per_edge(edge_params: DataFrame) -> DataFrame:
     """The share carried by each edge row: ``rank / out_degree`` to its target."""
     return edge_params.select(

@@ -292,10 +292,13 @@ JOIN_EDGE_PARAMS_SQL = _with_edges(
 
 
 def contrib_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each web source's starting rank split evenly over its distinct targets."""
+    """Each web source's starting rank split evenly over its distinct targets.
+
+    Built from the distinct edges and a per-source degree, never from
+    neighbour arrays, so a hub source is not gathered into one row.
+    """
     edges = edge_lines(spark, tables_dir)
-    adj = E.adjacency_list(E.distinct_edges(edges))
-    return R.contrib_explode(R.join_adjacency_ranks(adj, R.rank_init_sources(edges)))
+    return R.contrib_split(E.distinct_edges(edges), R.rank_init_sources(edges))
 
 
 CONTRIB_EXPLODE_SQL = _with_edges(

@@ -17,18 +17,21 @@ Physical plan
 -------------
 The edge table is the large input and is arranged once:
 
-1. De-duplicate (or count repeats), then count each source's rows and degree.
-2. A source holding more than ``max(E / partitions, min_split_rows)`` edge rows
-   is *hot*; its edges are split into ``ceil(rows / threshold)`` salt buckets
-   by a hash of the target.  Fewer than ``partitions`` sources can be hot, so
-   the hot table has a proven size bound and is broadcast.
-3. Edges are hash-partitioned on ``(src, salt)`` and optionally persisted.
-
-Each iteration then moves only node-sized data: the rank vector is joined to
-the per-source degree table, hot sources are replicated once per salt bucket,
-the result is shuffled to the edges' partitioning and joined (the edges do not
-move), and contributions are summed with map-side partial aggregation, which
-also absorbs hot targets.
+1. Hot sources are found: those holding more than
+   ``max(rows / partitions, min_split_rows)`` edge rows, counted on a seeded
+   sample of the input.  Fewer than ``partitions`` sources can be hot, so the
+   hot table has a proven size bound.
+2. Edges of ordinary sources are hash-partitioned on ``src`` (and optionally
+   persisted); edges of hot sources stay spread by their ``(src, dst)`` hash.
+3. A per-source table holds the degree and the hot flag, also partitioned on
+   ``src``.
+
+Each iteration then needs one shuffle.  The previous rank vector comes out of
+the contribution sum hash-partitioned on the node, exactly as the edges and
+the degree table are, so it meets both without an exchange.  Hot sources'
+shares (at most ``partitions`` rows) are broadcast to their spread-out edges.
+Contributions are summed with map-side partial aggregation, which also
+absorbs hot targets, and that sum is the iteration's only shuffle.
 """
 
 from __future__ import annotations
@@ -58,7 +61,7 @@ DEFAULT_MIN_SPLIT_ROWS = 200_000
 # Share of edge rows counted to find hot sources, and the sample's seed.
 DEFAULT_SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 17
-_HOT_SCHEMA = "src string, salts int"
+_HOT_SCHEMA = "src string"
 
 _STATE_DIR = re.compile(r"^iteration=(\d+)$")
 
@@ -67,15 +70,19 @@ _STATE_DIR = re.compile(r"^iteration=(\d+)$")
 class RankGraph:
     """Edges arranged for the iteration, plus the per-source table.
 
-    ``edges``: ``src, salt, dst`` (and ``weight`` for a multigraph),
-    hash-partitioned on ``(src, salt)``.
-    ``sources``: ``src, deg, salts``, one row per node with an out-edge.
+    ``edges``: ``src, dst`` (and ``weight`` for a multigraph) of ordinary
+    sources, hash-partitioned on ``src``.
+    ``hot_edges``: the same columns for hot sources, spread over all
+    partitions; ``None`` when no source is hot.
+    ``sources``: ``src, deg, hot``, one row per node with an out-edge,
+    hash-partitioned on ``src``.
     """
 
     edges: DataFrame
     sources: DataFrame
     multigraph: bool
     partitions: int
+    hot_edges: DataFrame | None = None
     held: list[DataFrame] = field(default_factory=list)
 
     def initial_ranks(self) -> DataFrame:
@@ -110,11 +117,11 @@ def prepare_graph(
     """Arrange an edge table (``src``, ``dst``; null-free) for ranking.
 
     By default all edges are de-duplicated first and the distinct set is then
-    shuffled to its ``(src, salt)`` partitions.  ``grouped_dedup`` instead
-    shuffles the raw edges once and drops repeated targets inside each
-    source's partition group, saving one edge shuffle when repeats are rare.
-    Both ways give the same edge set.  A multigraph keeps repeats as a
-    ``weight`` per distinct edge.
+    shuffled to its source's partition.  ``grouped_dedup`` instead shuffles
+    the raw edges once and drops repeated targets inside each source's
+    partition group, saving one edge shuffle when repeats are rare.  Both ways
+    give the same edge set.  A multigraph keeps repeats as a ``weight`` per
+    distinct edge.  Edges of hot sources are never gathered on one partition.
 
     Hot sources are found from a ``sample_fraction`` sample of the edge rows
     (``1.0`` counts them all).  ``sample`` may supply edges parsed from a
@@ -140,47 +147,61 @@ def prepare_graph(
         )
     hot = _hot_sources(sample.select("src"), n, min_split_rows, sample_fraction)
 
-    if multigraph:
-        arranged = (
-            _salted(pairs, hot)
-            .repartition(n, "src", "salt")
-            .groupBy("src", "salt", "dst")
-            .agg(F.count(F.lit(1)).alias("weight"))
-        )
-    elif grouped_dedup:
-        arranged = (
-            _salted(pairs, hot)
-            .repartition(n, "src", "salt")
-            .dropDuplicates(["src", "salt", "dst"])
-        )
+    def arrange(part: DataFrame, by_source: bool) -> DataFrame:
+        """De-duplicate (or weigh) one part of the edges."""
+        if multigraph:
+            return part.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+        if grouped_dedup and by_source:
+            # Already on the source's partition: drop repeats in place.
+            return part.dropDuplicates(["src", "dst"])
+        return part.distinct()
+
+    if hot is None:
+        cold_pairs, hot_pairs = pairs, None
+    else:
+        tagged = pairs.join(F.broadcast(hot.select("src", F.lit(True).alias("_hot"))), "src", "left")
+        cold_pairs = tagged.where(F.col("_hot").isNull()).drop("_hot")
+        hot_pairs = tagged.where(F.col("_hot")).drop("_hot")
+
+    if grouped_dedup and not multigraph:
+        cold = arrange(cold_pairs.repartition(n, "src"), by_source=True)
     else:
-        arranged = _salted(pairs.distinct(), hot).repartition(n, "src", "salt")
+        cold = arrange(cold_pairs, by_source=False).repartition(n, "src")
+    hot_edges = None if hot_pairs is None else arrange(hot_pairs, by_source=False)
 
     if cache:
-        arranged = arranged.persist(storage_level)
+        cold = cold.persist(storage_level)
+        if hot_edges is not None:
+            hot_edges = hot_edges.persist(storage_level)
     degree = F.sum("weight") if multigraph else F.count(F.lit(1))
-    sources = (
-        arranged.groupBy("src")
-        .agg(degree.alias("deg"))
-        .join(F.broadcast(hot), "src", "left")
-        .select("src", "deg", F.coalesce(F.col("salts"), F.lit(1)).alias("salts"))
+    arranged = cold if hot_edges is None else cold.unionByName(hot_edges)
+    sources = arranged.groupBy("src").agg(degree.alias("deg"))
+    if hot is None:
+        sources = sources.withColumn("hot", F.lit(False))
+    else:
+        flags = F.broadcast(hot.select("src", F.lit(True).alias("_hot")))
+        sources = sources.join(flags, "src", "left").select(
+            "src", "deg", F.coalesce(F.col("_hot"), F.lit(False)).alias("hot")
+        )
+    sources = sources.repartition(n, "src")
+    graph = RankGraph(
+        edges=cold, sources=sources, multigraph=multigraph, partitions=n, hot_edges=hot_edges
     )
-    graph = RankGraph(edges=arranged, sources=sources, multigraph=multigraph, partitions=n)
     if cache:
         graph.sources = sources.persist(storage_level)
-        graph.held = [arranged, graph.sources]
+        graph.held = [x for x in (cold, hot_edges, graph.sources) if x is not None]
     return graph
 
 
 def _hot_sources(
     sampled: DataFrame, partitions: int, min_split_rows: int, sample_fraction: float
-) -> DataFrame:
+) -> DataFrame | None:
     """Sources holding more than a fair partition share of the edge rows.
 
     ``threshold = max(ceil(rows_total / partitions), min_split_rows)`` over
-    (estimated) raw row counts, and a hot source gets ``ceil(rows / threshold)``
-    salt buckets.  Fewer than ``partitions`` sources can exceed the threshold,
-    so the table brought to the driver and broadcast has a proven size bound.
+    (estimated) raw row counts.  Fewer than ``partitions`` sources can exceed
+    it, so the table brought to the driver and broadcast has a proven size
+    bound.  Returns ``None`` when no source is hot.
     """
     spark = sampled.sparkSession
     counts = sampled.groupBy("src").agg(
@@ -193,37 +214,33 @@ def _hot_sources(
     ).scalar()
     hot_rows = (
         counts.where(F.col("rows") > threshold)
-        .select("src", F.ceil(F.col("rows") / threshold).cast("int").alias("salts"))
+        .select("src")
         .collect()
     )
+    if not hot_rows:
+        return None
     return spark.createDataFrame(hot_rows, _HOT_SCHEMA)
 
 
-def _salted(pairs: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add ``salt``: 0 for ordinary sources, a target hash bucket for hot ones."""
-    joined = pairs.join(F.broadcast(hot), "src", "left")
-    salt = F.when(F.col("salts").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int")
-    )
-    return joined.withColumn("salt", salt).drop("salts")
-
-
 def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One iteration: ``R_k`` from ``R_{k-1}`` (columns ``node``, ``rank``)."""
     shares = (
         ranks.withColumnRenamed("node", "src")
         .join(graph.sources.hint("shuffle_hash"), "src")
-        .select(
-            "src",
-            F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-            (F.col("rank") / F.col("deg")).alias("share"),
-        )
-    )
-    joined = shares.hint("shuffle_hash").join(graph.edges, ["src", "salt"])
-    contribution = F.col("share") * F.col("weight") if graph.multigraph else F.col("share")
-    totals = joined.groupBy(F.col("dst").alias("node")).agg(
-        F.sum(contribution).alias("total")
+        .select("src", "hot", (F.col("rank") / F.col("deg")).alias("share"))
     )
+
+    def contributions(joined: DataFrame) -> DataFrame:
+        value = F.col("share") * F.col("weight") if graph.multigraph else F.col("share")
+        return joined.select("dst", value.alias("contribution"))
+
+    ordinary = shares.where(~F.col("hot")).drop("hot").hint("shuffle_hash")
+    parts = contributions(ordinary.join(graph.edges, "src"))
+    if graph.hot_edges is not None:
+        # At most `partitions` hot sources: a broadcast with a proven bound.
+        hot = F.broadcast(shares.where(F.col("hot")).drop("hot"))
+        parts = parts.unionByName(contributions(graph.hot_edges.join(hot, "src")))
+    totals = parts.groupBy(F.col("dst").alias("node")).agg(F.sum("contribution").alias("total"))
     return damp(totals, damping).select("node", "rank")
 
 

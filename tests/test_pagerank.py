@@ -114,3 +114,20 @@ def test_resume_from_saved_iterations(spark, workdir):
     got = ranks(iterate(prepare_graph(g), 10, state_dir=state, on_iteration=seen.append))
     assert seen == list(range(5, 11))
     assert close(got, want)
+
+
+def test_hub_split_on_real_lines(spark, sf001):
+    from linkrank.operators.edges import edges_from_lines
+
+    lines = spark.read.parquet(f"{sf001}/web_lines.parquet").select("value")
+    e = edges_from_lines(lines)
+    want = ranks(pagerank(e, 10))
+    # 32 partitions make the hub source hold more than a fair share.
+    graph = prepare_graph(e, partitions=32, min_split_rows=1, sample_fraction=1.0, cache=True)
+    with graph:
+        assert graph.hot_edges is not None and graph.hot_edges.count() > 0
+        got = ranks(iterate(graph, 10))
+    assert close(got, want)
+    multi = ranks(pagerank(e, 10, multigraph=True))
+    graph = prepare_graph(e, multigraph=True, partitions=32, min_split_rows=1, sample_fraction=1.0)
+    assert close(ranks(iterate(graph, 10)), multi)

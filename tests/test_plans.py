@@ -34,15 +34,14 @@ def test_rank_loop_keeps_edges_in_place(spark, sf001):
         ranks.collect()
         plan = _outer_plan(_plan(ranks))
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    # The cached edges are read, never re-shuffled: every (src, salt) exchange
-    # moves the node-side shares, one per iteration.
-    shares = re.findall(r"Exchange hashpartitioning\(src#\d+, salt#\d+", plan)
+    # Each iteration shuffles only its contribution sums; the rank vector meets
+    # the cached edges and degrees where they already are.
     sums = re.findall(r"Exchange hashpartitioning\(dst#\d+", plan)
+    # (The arranged edges' own REPARTITION_BY_NUM exchange runs once, at caching.)
+    by_source = re.findall(r"Exchange hashpartitioning\(src#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
     assert "InMemoryTableScan" in plan
-    # One share exchange per iteration, plus the one that arranged the edges.
-    assert len(shares) <= 3 + 1 and len(sums) == 3
-    # The rank vector meets the degree table without any exchange.
-    assert not re.findall(r"Exchange hashpartitioning\(src#\d+, \d+\)", plan)
+    assert len(sums) == 3, plan
+    assert not by_source, plan
 
 
 def test_parse_scans_only_value(spark, sf001):
