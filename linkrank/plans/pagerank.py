@@ -145,7 +145,13 @@ def prepare_graph(
         sample = pairs if sample_fraction >= 1.0 else pairs.sample(
             fraction=sample_fraction, seed=SAMPLE_SEED
         )
-    hot = _hot_sources(sample.select("src"), n, min_split_rows, sample_fraction)
+    # Splitting off hot sources reads each rank vector twice per iteration, so
+    # the vectors must be cut from the plan; that needs a checkpoint folder.
+    hot = (
+        _hot_sources(sample.select("src"), n, min_split_rows, sample_fraction)
+        if has_checkpoint_dir(spark)
+        else None
+    )
 
     def arrange(part: DataFrame, by_source: bool) -> DataFrame:
         """De-duplicate (or weigh) one part of the edges."""
@@ -269,7 +275,8 @@ def iterate(
 
     ``checkpoint_every``: without a state folder, cut the lineage with a
     reliable checkpoint every so many iterations, so that a lost executor
-    recomputes at most that many steps.
+    recomputes at most that many steps.  A graph with hot sources is cut
+    after every iteration.
 
     ``on_iteration(k)`` is called after iteration ``k`` is complete
     (only when ranks are materialised: with ``state_dir`` or a checkpoint).
@@ -282,6 +289,9 @@ def iterate(
         start, saved = _last_saved(spark, state_dir, iterations)
         if saved is not None:
             ranks = saved
+    if graph.hot_edges is not None:
+        # The hot branch reads the vector a second time: cut it every step.
+        checkpoint_every = 1
     for k in range(start + 1, iterations + 1):
         ranks = rank_step(graph, ranks, damping)
         if state_dir is not None:
