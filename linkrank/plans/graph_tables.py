@@ -576,3 +576,26 @@ def rank_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _scratch(spark, "ranks")
     write_rank_csv(pagerank(spark, tables_dir), out)
     return read_rank_csv(spark, out, as_double=False)
+
+
+def hub_sources(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` web sources with the most edge lines and their share of all lines.
+
+    A skew report: a source whose share exceeds ``1 / partitions`` would
+    overload one task of a plain source-partitioned join, and is what the
+    ranking splits off as a hot source.
+    """
+    degrees = E.out_degree(edge_lines(spark, tables_dir))
+    total = degrees.select(F.sum("out_degree")).scalar()
+    top = degrees.orderBy(F.desc("out_degree"), F.asc("src")).limit(k)
+    return top.select(
+        "src", "out_degree", (F.col("out_degree") / total).alias("share")
+    )
+
+
+HUB_SOURCES_SQL = _with_edges(
+    WEB_LINES,
+    ", d AS (SELECT src, count(*) AS out_degree FROM edges GROUP BY src) "
+    "SELECT src, out_degree, out_degree / (SELECT sum(out_degree) FROM d) AS share "
+    "FROM d ORDER BY out_degree DESC, src LIMIT 20",
+)
