@@ -53,7 +53,7 @@ def rank_job(
     cache: bool = True,
     grouped_dedup: bool = False,
     state_dir: str | None = None,
-    checkpoint_every: int | None = DEFAULT_CHECKPOINT_EVERY,
+    checkpoint_every: int | None = None,
     sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     on_iteration: Callable[[int], None] | None = None,
 ) -> DataFrame:
@@ -69,6 +69,9 @@ def rank_job(
     the output is written; ``grouped_dedup`` removes repeated targets within
     each source's group; ``state_dir`` saves every iteration and resumes from
     the last saved one; ``checkpoint_every`` cuts the lineage periodically.
+    By default a held graph is checkpointed every few iterations, while a job
+    without the cache runs as one plan in which Spark reuses the arranged
+    edges' shuffle output (each checkpoint would re-read the input).
     """
     reliable = has_checkpoint_dir(spark)
     raw = read_lines(spark, input_path)
@@ -89,7 +92,7 @@ def rank_job(
             graph,
             iterations,
             state_dir=state_dir,
-            checkpoint_every=checkpoint_every if reliable else None,
+            checkpoint_every=_checkpoint_every(checkpoint_every, cache, reliable),
             on_iteration=on_iteration,
         )
         write_rank_csv(ranks, output_path)
@@ -98,6 +101,14 @@ def rank_job(
     return read_rank_csv(spark, output_path)
 
 
+def _checkpoint_every(requested: int | None, cache: bool, reliable: bool) -> int | None:
+    if not reliable:
+        return None
+    if requested is not None:
+        return requested
+    return DEFAULT_CHECKPOINT_EVERY if cache else None
+
+
 def default_input_partitions(input_path: str) -> int:
     """The general entry point's preset: 15 for a ``.txt`` file, else 225."""
     return TXT_INPUT_PARTITIONS if str(input_path).endswith(".txt") else FOLDER_INPUT_PARTITIONS
