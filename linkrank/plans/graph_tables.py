@@ -5,7 +5,7 @@ lines of article-link files (``file, line_no, value, crawled_at``).  Every
 function reads its table from ``tables_dir`` and returns a DataFrame; the
 work is all Spark (scans with column pruning, aggregations, joins).
 
-Beside each query is its reference SQL (DuckDB dialect, over views named like
+Beside each query is its expected-result SQL (DuckDB dialect, over views named like
 the tables), stating the same result independently: tokens come from a
 regular expression there, from ``translate``/``split`` here.
 """
@@ -75,7 +75,7 @@ def _scratch(spark: SparkSession, name: str) -> str:
     return f"{fs.scratch_root(spark).rstrip('/')}/linkrank-{name}-{uuid.uuid4().hex}"
 
 
-# Reference SQL building blocks: tokens by regular expression, lists 1-based.
+# Expected-result SQL building blocks: tokens by regular expression, lists 1-based.
 def _edges_cte(table: str) -> str:
     return (
         f"tok AS (SELECT file, line_no, value, "

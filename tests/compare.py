@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference query's result, as multisets."""
+"""Compare a Spark result with an expected-result query, as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Table queries against their reference SQL (DuckDB) on the test tables."""
+"""Table queries against their expected-result SQL (DuckDB) on the test tables."""
 
 from __future__ import annotations
 
