@@ -414,6 +414,25 @@ def rank_flavour_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+RANK_FLAVOUR_DIFF_SQL = (
+    f"WITH RECURSIVE {_edges_cte(WEB_LINES)}, "
+    "es AS (SELECT DISTINCT src, dst FROM edges), "
+    "ds AS (SELECT src, count(*) AS deg FROM es GROUP BY src), "
+    "db AS (SELECT src, count(*) AS deg FROM edges GROUP BY src), "
+    "rs(i, node, rank) AS (SELECT 0, src, 1.0::DOUBLE FROM ds UNION ALL "
+    "SELECT rs.i + 1, es.dst, sum(rs.rank / ds.deg) * 0.85::DOUBLE + 1.0::DOUBLE - 0.85::DOUBLE "
+    f"FROM rs JOIN es ON es.src = rs.node JOIN ds ON ds.src = es.src "
+    f"WHERE rs.i < {DEFAULT_ITERATIONS} GROUP BY rs.i, es.dst), "
+    "rb(i, node, rank) AS (SELECT 0, src, 1.0::DOUBLE FROM db UNION ALL "
+    "SELECT rb.i + 1, edges.dst, sum(rb.rank / db.deg) * 0.85::DOUBLE + 1.0::DOUBLE - 0.85::DOUBLE "
+    f"FROM rb JOIN edges ON edges.src = rb.node JOIN db ON db.src = edges.src "
+    f"WHERE rb.i < {DEFAULT_ITERATIONS} GROUP BY rb.i, edges.dst) "
+    "SELECT coalesce(a.node, b.node) AS node, a.rank AS rank_distinct, b.rank AS rank_multigraph "
+    f"FROM (SELECT node, rank FROM rs WHERE i = {DEFAULT_ITERATIONS}) a FULL OUTER JOIN "
+    f"(SELECT node, rank FROM rb WHERE i = {DEFAULT_ITERATIONS}) b ON a.node = b.node"
+)
+
+
 def rank_iteration_trace(
     spark: SparkSession, tables_dir: str, iterations: int = DEFAULT_ITERATIONS
 ) -> DataFrame:
