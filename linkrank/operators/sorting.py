@@ -31,9 +31,19 @@ def require_columns(df: DataFrame, keys: Sequence[str]) -> None:
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole table ordered on ``keys`` (range-partitioned, no single task)."""
+    """The whole table ordered on ``keys`` (range-partitioned, no single task).
+
+    Rows equal on every key may come in any order, so a row id is appended
+    as a last sort key: the range partitioner can then split a group of tied
+    rows across tasks instead of sending all of them to one.
+    """
     require_columns(df, keys)
-    return df.orderBy(*sort_order(keys))
+    tie = "_tie"
+    return (
+        df.withColumn(tie, F.monotonically_increasing_id())
+        .orderBy(*sort_order(keys), F.col(tie))
+        .drop(tie)
+    )
 
 
 def pin(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.audit import split_rejects
 from linkrank.operators.edges import edges_from_lines
-from linkrank.operators.sorting import pin, require_columns, sort_order, with_positions
+from linkrank.operators.sorting import pin, require_columns, sort_rows, with_positions
 from linkrank.plans.pagerank import (
     DEFAULT_CHECKPOINT_EVERY,
     DEFAULT_ITERATIONS,
@@ -193,7 +193,7 @@ def export_sort_job(
         raise FileExistsError(f"[PATH_ALREADY_EXISTS] output path {output_path} already exists")
     table = read_csv_table(spark, input_path)
     require_columns(table, keys)
-    ordered = pin(table.orderBy(*sort_order(keys)))
+    ordered = pin(sort_rows(table, keys))
     ordered.show(preview_rows)
     write_csv_table(ordered, output_path, mode="errorifexists", header=False)
     return with_positions(ordered)

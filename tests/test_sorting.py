@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators.sorting import pin, positions_in_file_order, sort_rows, top_k, with_positions
 from linkrank.plans.jobs import export_sort_job
@@ -70,3 +71,24 @@ def test_top_k_nulls_first(spark):
     df = spark.createDataFrame([("b", "2"), (None, "9"), ("a", None), ("a", "1")], "c string, t string")
     got = [(r.c, r.t, r.pos) for r in top_k(df, ["c", "t"], 3).orderBy("pos").collect()]
     assert got == [(None, "9", 1), ("a", None, 2), ("a", "1", 3)]
+
+
+def test_tied_rows_spread_over_partitions(spark):
+    # 90% of the rows share both keys; the sort must still use many partitions.
+    df = spark.range(0, 20000).selectExpr(
+        "case when id % 10 = 0 then cast(id as string) else 'X' end as cca2",
+        "'1' as timestamp",
+        "id",
+    ).repartition(8)
+    # Small data: keep AQE from merging the range partitions back into one.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sorted_df = pin(sort_rows(df, ["cca2", "timestamp"]))
+    finally:
+        spark.conf.set(key, before)
+    sizes = [r[1] for r in sorted_df.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 2 and max(sizes) < 0.6 * 20000
+    keys = [(r.cca2, r.timestamp) for r in with_positions(sorted_df).orderBy("pos").collect()]
+    assert keys == sorted(keys)
