@@ -70,7 +70,9 @@ def with_positions(pinned: DataFrame, name: str = "pos") -> DataFrame:
     sizes = dict(
         pinned.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    parts = pinned.rdd.getNumPartitions()
+    # Empty partitions have no rows to place, so the highest non-empty one
+    # bounds the offsets needed.
+    parts = max(sizes, default=-1) + 1
     offsets = [0] + list(accumulate(sizes.get(i, 0) for i in range(parts)))[:-1]
     return _positioned(spark, pinned, offsets, name)
 

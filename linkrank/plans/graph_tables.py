@@ -224,6 +224,17 @@ DANGLING_NODES_SQL = _with_edges(
 )
 
 
+def wiki_dangling_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Article pages that are linked to but link nowhere."""
+    return E.dangling_nodes(edge_lines(spark, tables_dir, WIKI_LINES))
+
+
+WIKI_DANGLING_NODES_SQL = _with_edges(
+    WIKI_LINES,
+    "SELECT DISTINCT dst AS node FROM edges WHERE dst NOT IN (SELECT src FROM edges)",
+)
+
+
 # --------------------------------------------------------------------------
 # The steps of the first iteration
 # --------------------------------------------------------------------------

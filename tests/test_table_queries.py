@@ -15,7 +15,7 @@ EXACT = [
     "join_degree_ranks", "join_edge_params", "contrib_explode", "contrib_per_edge",
     "contrib_sum", "rank_damping", "approx_distinct_edges_per_file",
     "approx_top_in_degree", "edge_line_audit", "wiki_line_audit", "edge_ingest_quarantine",
-    "hub_sources",
+    "hub_sources", "wiki_dangling_nodes",
 ]
 RANKINGS = ["pagerank", "pagerank_multigraph", "rank_top_k", "wiki_rank_top_k", "rank_iteration_trace"]
 
