@@ -61,13 +61,6 @@ def leading_tokens(value: Column | str) -> Column:
     return F.split(F.trim(spaced), " +", 3)
 
 
-def token_count_at_least(tok: Column, n: int) -> Column:
-    """True if the line had at least ``n`` tokens (n <= 2)."""
-    if n <= 1:
-        return F.get(tok, 0) != ""
-    return F.size(tok) >= n
-
-
 def is_edge_line(tok: Column) -> Column:
     """Two or more tokens and a first token other than exactly ``#``."""
     return (F.size(tok) >= 2) & (F.get(tok, 0) != COMMENT_TOKEN)

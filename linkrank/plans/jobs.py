@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.operators.audit import split_rejects
 from linkrank.operators.edges import edges_from_lines
@@ -215,7 +214,3 @@ def ingest_with_quarantine(
     quarantine.drop("src", "dst").write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
-
-def text_of_ranks(ranks: DataFrame) -> DataFrame:
-    """``(node, rank)`` with rank as text, as the rank CSV stores it."""
-    return ranks.select("node", F.col("rank").cast("string").alias("rank"))

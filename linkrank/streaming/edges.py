@@ -41,7 +41,8 @@ def read_landing(
     )
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream writer with its checkpoint; ``available_now`` drains and stops."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -60,7 +61,7 @@ def ingest_distinct_edges(
     """Append each new distinct ``(src, dst)`` once to a Parquet table."""
     edges = edges_from_lines(lines).select("src", "dst").dropDuplicates(["src", "dst"])
     writer = edges.writeStream.format("parquet").option("path", output).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def out_degree_updates(
@@ -80,7 +81,7 @@ def out_degree_updates(
         .agg(F.count(F.lit(1)).alias("out_degree"))
     )
     writer = degrees.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def line_audit_updates(
@@ -97,7 +98,7 @@ def line_audit_updates(
         sinks.batch_writer(output)(line_audit(batch), batch_id)
 
     writer = lines.writeStream.foreachBatch(audit_batch)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def first_seen_updates(
@@ -112,7 +113,7 @@ def first_seen_updates(
     )
     seen = ends.groupBy("node").agg(F.min("crawled_at").alias("first_seen"))
     writer = seen.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def daily_edge_updates(
@@ -129,7 +130,7 @@ def daily_edge_updates(
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     writer = per_edge.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:

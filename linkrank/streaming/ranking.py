@@ -13,7 +13,7 @@ from linkrank.operators.sorting import sort_order, top_k
 from linkrank.plans.pagerank import DEFAULT_ITERATIONS, pagerank
 from linkrank.sources.csv import write_rank_csv
 from linkrank.streaming import sinks
-from linkrank.streaming.edges import _start
+from linkrank.streaming.edges import start_query
 
 
 def rank_refresh(
@@ -40,7 +40,7 @@ def rank_refresh(
         write_rank_csv(pagerank(seen, iterations), published)
 
     writer = lines.writeStream.foreachBatch(refresh)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_csv_stream(
@@ -81,7 +81,7 @@ def running_top_k(
         merged.write.mode("overwrite").parquet(sinks.batch_path(state, batch_id))
 
     writer = rows.writeStream.foreachBatch(merge)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_top_k(spark: SparkSession, state: str, keys: Sequence[str], k: int = 20) -> DataFrame:

@@ -85,3 +85,70 @@ def test_rank_refresh_equals_batch(spark, workdir):
     lines = spark.read.parquet(landing)
     want = {r.node: r.rank for r in pagerank(edges_from_lines(lines).select("src", "dst")).collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_restart_mid_stream_matches_one_run(spark, workdir):
+    """Stop after two files, land the third, restart: same as one full run."""
+    from linkrank.plans.pagerank import pagerank
+    from linkrank.sources.csv import read_rank_csv
+
+    landing = os.path.join(workdir, "landing")
+    os.makedirs(landing)
+    paths = {x: os.path.join(workdir, x) for x in ("seen", "daily", "audit", "store", "pub")}
+    ck = {x: p + "-ck" for x, p in paths.items()}
+
+    def run_all():
+        lines = lambda: S.read_landing(spark, landing)
+        _run(S.first_seen_updates(lines(), paths["seen"], ck["seen"], True))
+        _run(S.daily_edge_updates(lines(), paths["daily"], ck["daily"], True))
+        _run(S.line_audit_updates(lines(), paths["audit"], ck["audit"], True))
+        _run(ranking.rank_refresh(lines(), paths["store"], paths["pub"], ck["store"], available_now=True))
+
+    _land(spark, landing, ["a", "b"])
+    run_all()
+    _land(spark, landing, ["c"])
+    run_all()
+    first = {r.node: str(r.first_seen) for r in sinks.read_latest(spark, paths["seen"], ["node"]).collect()}
+    assert first["1"] == "2026-01-30 23:59:59"
+    days = {str(r.day): (r.edge_lines, r.distinct_edges)
+            for r in S.read_daily_counts(spark, paths["daily"]).collect()}
+    assert days == {"2026-02-01": (2, 2), "2026-02-03": (2, 2), "2026-01-30": (2, 2)}
+    audit = S.read_line_audit(spark, paths["audit"])
+    assert sorted(r.file for r in audit.collect()) == ["a", "b", "c"]
+    got = {r.node: r.rank for r in read_rank_csv(spark, paths["pub"]).collect()}
+    lines = spark.read.parquet(landing)
+    want = {r.node: r.rank for r in pagerank(edges_from_lines(lines).select("src", "dst")).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_running_top_k_restart(spark, workdir):
+    from linkrank.sources.csv import write_csv_table
+
+    landing = os.path.join(workdir, "csv")
+    os.makedirs(landing)
+    rows = [(str(i), c, t) for i, (c, t) in enumerate(
+        [("US", "5"), (None, "9"), ("AR", "1"), ("US", "10"), ("us", "0"), (" US", "3"), ("AR", None)]
+    )]
+    schema = "id string, cca2 string, timestamp string"
+    state, ck = os.path.join(workdir, "state"), os.path.join(workdir, "ck")
+
+    def land(part, chunk):
+        tmp = os.path.join(workdir, f"tmp{part}")
+        write_csv_table(spark.createDataFrame(chunk, schema).coalesce(1), tmp, header=True, keep_spaces=True)
+        for f in os.listdir(tmp):
+            if f.endswith(".csv"):
+                shutil.copy(os.path.join(tmp, f), os.path.join(landing, f"p{part}.csv"))
+
+    def run():
+        rows_stream = ranking.read_csv_stream(spark, landing, schema)
+        _run(ranking.running_top_k(rows_stream, ["cca2", "timestamp"], state, ck, k=4, available_now=True))
+
+    land(0, rows[:3])
+    run()
+    land(1, rows[3:5])
+    land(2, rows[5:])
+    run()  # restarted from the checkpoint: only the two new files are read
+    got = [(r.cca2, r.timestamp, r.pos) for r in ranking.read_top_k(spark, state, ["cca2", "timestamp"], 4)
+           .orderBy("pos").collect()]
+    assert got == [(None, "9", 1), (" US", "3", 2), ("AR", None, 3), ("AR", "1", 4)]
+    assert len(os.listdir(state)) == 3
