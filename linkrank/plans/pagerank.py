@@ -135,7 +135,8 @@ def prepare_graph(
 
     ``cache`` persists the arranged edges and the source table; release them
     with :meth:`RankGraph.release` (or a ``with`` block) after the result has
-    been written.
+    been written.  A graph with hot sources is always held, because each of
+    its iterations is cut from the plan.
     """
     spark = edges.sparkSession
     shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -175,6 +176,9 @@ def prepare_graph(
         cold = arrange(cold_pairs, by_source=False).repartition(n, "src")
     hot_edges = None if hot_pairs is None else arrange(hot_pairs, by_source=False)
 
+    # With hot sources every iteration is cut from the plan (see `iterate`),
+    # so the arranged edges are held; otherwise each cut would rebuild them.
+    cache = cache or hot_edges is not None
     if cache:
         cold = cold.persist(storage_level)
         if hot_edges is not None:
