@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.plans.pagerank import iterate, pagerank, prepare_graph
 
@@ -131,3 +132,22 @@ def test_hub_split_on_real_lines(spark, sf001):
     multi = ranks(pagerank(e, 10, multigraph=True))
     graph = prepare_graph(e, multigraph=True, partitions=32, min_split_rows=1, sample_fraction=1.0)
     assert close(ranks(iterate(graph, 10)), multi)
+
+
+def test_hub_with_a_third_of_all_edges(spark):
+    # Made-up graph: one source owns a third of the edges; many small sources.
+    hub = [("hub", f"t{i}") for i in range(6000)]
+    rest = [(f"s{i % 3000}", f"t{(i * 7) % 9000}") for i in range(12000)]
+    back = [(f"t{i}", "hub") for i in range(0, 9000, 3)]
+    df = spark.createDataFrame(hub + rest + back, "src string, dst string").repartition(8)
+    want = ranks(pagerank(df, 4))
+    graph = prepare_graph(df, partitions=16, min_split_rows=1, sample_fraction=1.0)
+    with graph:
+        # The hub is split off; no partition of ordinary edges holds its share.
+        assert graph.hot_edges.where("src = 'hub'").count() == 6000
+        sizes = [r[1] for r in graph.edges.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 6000
+        spread = [r[1] for r in graph.hot_edges.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(spread) > 1
+        got = ranks(iterate(graph, 4))
+    assert close(got, want)
