@@ -38,3 +38,17 @@ def test_read_lines_keeps_blank_lines(spark, workdir):
         f.write("3\t4\r\n")
     got = sorted(r.value for r in read_lines(spark, folder, partitions=3).collect())
     assert got == sorted(["1 2", "", "  ", "# c", "3\t4"])
+
+
+def test_csv_sink_refuses_an_existing_folder(spark, workdir):
+    import pytest
+
+    out = os.path.join(workdir, "sink")
+    first = spark.createDataFrame([(" a ", "x"), ("b", None)], "c1 string, c2 string")
+    write_csv_table(first, out)
+    before = sorted(os.listdir(out))
+    with pytest.raises(Exception, match="(?i)already exists"):
+        write_csv_table(spark.createDataFrame([("z", "z")], "c1 string, c2 string"), out)
+    assert sorted(os.listdir(out)) == before
+    back = sorted(tuple(r) for r in read_csv_table(spark, out, header=False, schema="c1 string, c2 string").collect())
+    assert back == [("a", "x"), ("b", None)]
