@@ -23,6 +23,17 @@ def sort_order(keys: Sequence[str]) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys]
 
 
+def total_order(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """``keys`` first, then every other column: a repeatable order for ties.
+
+    Rows equal on the keys may come in any order; breaking ties on the
+    remaining columns (in table order, nulls first) makes every run, and any
+    other engine sorting the same way, place them identically.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return sort_order(list(keys) + rest)
+
+
 def require_columns(df: DataFrame, keys: Sequence[str]) -> None:
     """Fail early, naming the columns, if any sort key is missing."""
     missing = [k for k in keys if k not in df.columns]
@@ -33,15 +44,16 @@ def require_columns(df: DataFrame, keys: Sequence[str]) -> None:
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The whole table ordered on ``keys`` (range-partitioned, no single task).
 
-    Rows equal on every key may come in any order, so a row id is appended
-    as a last sort key: the range partitioner can then split a group of tied
-    rows across tasks instead of sending all of them to one.
+    Ties on the keys are broken by the other columns (:func:`total_order`),
+    and a row id comes last, so the range partitioner can split even a large
+    group of identical rows across tasks instead of sending it to one.
     """
     require_columns(df, keys)
     tie = "_tie"
+    order = total_order(df, keys)
     return (
         df.withColumn(tie, F.monotonically_increasing_id())
-        .orderBy(*sort_order(keys), F.col(tie))
+        .orderBy(*order, F.col(tie))
         .drop(tie)
     )
 
@@ -91,8 +103,9 @@ def top_k(df: DataFrame, keys: Sequence[str], k: int = 20, name: str = "pos") ->
     its best ``k`` rows and only those meet in one place.
     """
     require_columns(df, keys)
-    first = df.orderBy(*sort_order(keys)).limit(k)
-    return first.withColumn(name, F.row_number().over(Window.orderBy(*sort_order(keys))).cast("long"))
+    order = total_order(df, keys)
+    first = df.orderBy(*order).limit(k)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def positions_in_file_order(df: DataFrame, name: str = "pos") -> DataFrame:

@@ -14,7 +14,11 @@ from linkrank.plans.jobs import EXPORT_SORT_KEYS, PREVIEW_ROWS
 from linkrank.plans.tables import DEVICE_EXPORT, EXPORT_COLUMNS, read_table
 
 _COLUMNS = ", ".join(EXPORT_COLUMNS)
-_ORDER = "cca2 NULLS FIRST, timestamp NULLS FIRST"
+# Ties on the keys are broken by the other columns, in table order.
+_ORDER = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in ["cca2", "timestamp"] + [c for c in EXPORT_COLUMNS if c not in ("cca2", "timestamp")]
+)
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

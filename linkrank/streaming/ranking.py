@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators.edges import edges_from_lines
-from linkrank.operators.sorting import sort_order, top_k
+from linkrank.operators.sorting import top_k, total_order
 from linkrank.plans.pagerank import DEFAULT_ITERATIONS, pagerank
 from linkrank.sources.csv import write_rank_csv
 from linkrank.streaming import sinks
@@ -73,11 +73,11 @@ def running_top_k(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best = batch.orderBy(*sort_order(keys)).limit(k)
+        best = batch.orderBy(*total_order(batch, keys)).limit(k)
         previous = sinks.latest_batch(spark, state, before=batch_id)
         if previous is not None:
             best = best.unionByName(spark.read.parquet(previous))
-        merged = best.orderBy(*sort_order(keys)).limit(k)
+        merged = best.orderBy(*total_order(best, keys)).limit(k)
         merged.write.mode("overwrite").parquet(sinks.batch_path(state, batch_id))
 
     writer = rows.writeStream.foreachBatch(merge)
