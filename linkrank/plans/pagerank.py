@@ -54,8 +54,8 @@ DEFAULT_ITERATIONS = 10
 # work a lost executor costs and the size of the plan Spark re-optimises.
 DEFAULT_CHECKPOINT_EVERY = 5
 
-# Sources with fewer edge rows than this are never split, whatever the
-# partition count; splitting small groups only adds replicated rank rows.
+# Sources with fewer edge rows than this are never split off, whatever the
+# partition count: a source this small cannot slow one task noticeably.
 DEFAULT_MIN_SPLIT_ROWS = 200_000
 
 # Share of edge rows counted to find hot sources, and the sample's seed.
