@@ -48,3 +48,14 @@ def test_parse_scans_only_value(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/web_lines.parquet")
     plan = edges_from_lines(lines.select("value"))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_sort_has_no_single_partition_exchange(spark, sf001):
+    from linkrank.operators.sorting import sort_rows, top_k
+
+    export = spark.read.parquet(f"{sf001}/device_export.parquet")
+    plan = sort_rows(export, ["cca2", "timestamp"])._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "SinglePartition" not in plan
+    best = top_k(export, ["cca2", "timestamp"], 20)._jdf.queryExecution().executedPlan().toString()
+    # Only the k selected rows meet in one place, after a distributed top-k.
+    assert "TakeOrderedAndProject" in best
