@@ -473,6 +473,38 @@ RANK_ITERATION_TRACE_SQL = _ranks_sql(
 )
 
 
+def rank_convergence(
+    spark: SparkSession, tables_dir: str, iterations: int = DEFAULT_ITERATIONS
+) -> DataFrame:
+    """Per iteration of the web ranking: L1 change and nodes dropped or appeared."""
+    raw = lines(spark, tables_dir)
+    sample = E.edges_from_lines(raw.sample(fraction=DEFAULT_SAMPLE_FRACTION, seed=SAMPLE_SEED))
+    graph = prepare_graph(E.edges_from_lines(raw), cache=True, sample=sample)
+    try:
+        report = reports.convergence(graph, iterations).checkpoint(eager=True)
+    finally:
+        graph.release()
+    return report
+
+
+RANK_CONVERGENCE_SQL = _ranks_sql(
+    WEB_LINES,
+    DEFAULT_ITERATIONS,
+    tail=(
+        "SELECT g.i::INTEGER AS iteration, "
+        "coalesce(sum(abs(x.cr - x.pr)), 0.0) AS l1_change, "
+        "count(x.pn) FILTER (WHERE x.cn IS NULL) AS dropped, "
+        "count(x.cn) FILTER (WHERE x.pn IS NULL) AS appeared "
+        f"FROM range(1, {DEFAULT_ITERATIONS + 1}) g(i) LEFT JOIN ("
+        "SELECT coalesce(c.i, p.i + 1) AS it, c.node AS cn, p.node AS pn, "
+        "c.rank AS cr, p.rank AS pr "
+        "FROM (SELECT i, node, rank FROM r) c FULL OUTER JOIN (SELECT i, node, rank FROM r) p "
+        "ON c.node = p.node AND c.i = p.i + 1) x ON x.it = g.i "
+        "GROUP BY g.i"
+    ),
+)
+
+
 def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of the 10-iteration web ranks."""
     return sketches.approx_quantiles(pagerank(spark, tables_dir), "rank", RANK_QUANTILES)

@@ -17,7 +17,8 @@ EXACT = [
     "approx_top_in_degree", "edge_line_audit", "wiki_line_audit", "edge_ingest_quarantine",
     "hub_sources", "wiki_dangling_nodes",
 ]
-RANKINGS = ["pagerank", "pagerank_multigraph", "rank_top_k", "wiki_rank_top_k", "rank_iteration_trace"]
+RANKINGS = ["pagerank", "pagerank_multigraph", "rank_top_k", "wiki_rank_top_k", "rank_iteration_trace",
+            "rank_convergence"]
 
 
 @pytest.mark.parametrize("name", EXACT)
