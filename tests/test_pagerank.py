@@ -151,3 +151,10 @@ def test_hub_with_a_third_of_all_edges(spark):
         assert len(spread) > 1
         got = ranks(iterate(graph, 4))
     assert close(got, want)
+
+
+def test_empty_input_gives_empty_ranks(spark):
+    empty = spark.createDataFrame([], "src string, dst string")
+    out = pagerank(empty, 10)
+    assert out.columns == ["node", "rank"] and out.count() == 0
+    assert pagerank(empty, 3, multigraph=True).count() == 0

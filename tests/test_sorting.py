@@ -92,3 +92,12 @@ def test_tied_rows_spread_over_partitions(spark):
     assert len(sizes) > 2 and max(sizes) < 0.6 * 20000
     keys = [(r.cca2, r.timestamp) for r in with_positions(sorted_df).orderBy("pos").collect()]
     assert keys == sorted(keys)
+
+
+def test_sort_job_on_header_only_csv(spark, workdir):
+    folder = os.path.join(workdir, "empty")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "e.csv"), "w") as f:
+        f.write("id,cca2,timestamp\n")
+    result = export_sort_job(spark, folder, os.path.join(workdir, "out"))
+    assert result.count() == 0 and result.columns == ["id", "cca2", "timestamp", "pos"]
