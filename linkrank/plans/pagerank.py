@@ -123,11 +123,13 @@ def prepare_graph(
     give the same edge set.  A multigraph keeps repeats as a ``weight`` per
     distinct edge.  Edges of hot sources are never gathered on one partition.
 
-    Hot sources are found from a ``sample_fraction`` sample of the edge rows
-    (``1.0`` counts them all).  ``sample`` may supply edges parsed from a
-    sample of the raw input drawn at that fraction, which spares parsing every
-    line twice.  The estimate only decides how the work is spread; any split
-    gives the same ranks.
+    Hot sources are found exactly when the graph is held: the de-duplicated
+    edges are held briefly, their per-source counts pick the hot sources, and
+    the arranged tables are filled from that copy, so the input is read once.
+    Otherwise they are estimated from a ``sample_fraction`` sample of the edge
+    rows (``1.0`` counts them all); ``sample`` may supply edges parsed from a
+    sample of the raw input drawn at that fraction.  The choice only decides
+    how the work is spread; any split gives the same ranks.
 
     ``partitions`` is the number of edge partitions; it defaults to
     ``spark.sql.shuffle.partitions`` and is never set below it, so that the
@@ -142,20 +144,34 @@ def prepare_graph(
     shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = max(partitions or shuffle_parts, shuffle_parts)
     pairs = edges.select("src", "dst")
-    if sample is None:
-        sample = pairs if sample_fraction >= 1.0 else pairs.sample(
-            fraction=sample_fraction, seed=SAMPLE_SEED
-        )
     # Splitting off hot sources reads each rank vector twice per iteration, so
     # the vectors must be cut from the plan; that needs a checkpoint folder.
-    hot = (
-        _hot_sources(sample.select("src"), n, min_split_rows, sample_fraction)
-        if has_checkpoint_dir(spark)
-        else None
-    )
+    splittable = has_checkpoint_dir(spark)
+    staged = None
+    if cache and not grouped_dedup:
+        # The de-duplicated edges are held briefly and counted exactly, so no
+        # extra pass over the input is needed to find hot sources.
+        if multigraph:
+            staged = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
+        else:
+            staged = pairs.distinct()
+        staged = staged.persist(storage_level)
+        hot = _hot_sources(staged.select("src"), n, min_split_rows, 1.0) if splittable else None
+    else:
+        if sample is None:
+            sample = pairs if sample_fraction >= 1.0 else pairs.sample(
+                fraction=sample_fraction, seed=SAMPLE_SEED
+            )
+        hot = (
+            _hot_sources(sample.select("src"), n, min_split_rows, sample_fraction)
+            if splittable
+            else None
+        )
 
     def arrange(part: DataFrame, by_source: bool) -> DataFrame:
         """De-duplicate (or weigh) one part of the edges."""
+        if staged is not None:
+            return part
         if multigraph:
             return part.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
         if grouped_dedup and by_source:
@@ -163,10 +179,11 @@ def prepare_graph(
             return part.dropDuplicates(["src", "dst"])
         return part.distinct()
 
+    base = pairs if staged is None else staged
     if hot is None:
-        cold_pairs, hot_pairs = pairs, None
+        cold_pairs, hot_pairs = base, None
     else:
-        tagged = pairs.join(F.broadcast(hot.select("src", F.lit(True).alias("_hot"))), "src", "left")
+        tagged = base.join(F.broadcast(hot.select("src", F.lit(True).alias("_hot"))), "src", "left")
         cold_pairs = tagged.where(F.col("_hot").isNull()).drop("_hot")
         hot_pairs = tagged.where(F.col("_hot")).drop("_hot")
 
@@ -200,6 +217,11 @@ def prepare_graph(
     if cache:
         graph.sources = sources.persist(storage_level)
         graph.held = [x for x in (cold, hot_edges, graph.sources) if x is not None]
+    if staged is not None:
+        # Fill the arranged tables from the staged copy, then let it go.
+        for frame in graph.held:
+            frame.count()
+        staged.unpersist()
     return graph
 
 
