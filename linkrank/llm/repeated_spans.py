@@ -1,14 +1,14 @@
 """Remove word spans that repeat an earlier document.
 
 The windows of ``WINDOW`` words are the edges of a de Bruijn graph, from their first
-words to their last ones. An edge that several documents contain has its source:
-the first place it occurs at. Repeated edges are joined with their sources, and a
-path of edges that runs through a document and its source alike, without a branch,
-becomes one span with both coordinates.
+words to their last ones. An edge that several documents contain has its source, the first of them. Repeated edges are joined with their
+sources, and a path of consecutive edges with one source, without a branch to
+another, becomes one span.
 
 Most edges occur once, so they are not all shuffled. Every window contains an
 anchor, the shorter n-gram with the smallest hash in it. Equal windows have equal
-anchors; only windows whose anchor occurs in other documents become edges.
+anchors; only windows whose anchor occurs in other documents become edges. Exact
+copies need no edges: they repeat their first copy from end to end.
 """
 
 from __future__ import annotations
@@ -60,8 +60,16 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
     return save(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "anchors")
 
 
-def _edges(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``edge`` of each window with a shared anchor."""
+def _copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``source_id`` of each text that a smaller id has too."""
+    texts = save(docs.select("doc_id", F.md5("text").alias("digest"), F.xxhash64("text").alias("hash")), "digests")
+    first = texts.groupBy("digest", "hash").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    copied = texts.join(first.where("source_id < last"), ["digest", "hash"]).where("source_id < doc_id")
+    return save(copied.select("doc_id", "source_id").distinct(), "copies")
+
+
+def _edges(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``doc_id``, ``start`` and ``edge`` of each window with a shared anchor, copies left out."""
 
     def edge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,39 +85,32 @@ def _edges(docs: DataFrame) -> DataFrame:
                 [*columns, pa.array(np.concatenate(edges).view(np.int64))], names=["doc_id", "start", "edge"]
             )
 
-    found = docs.select("doc_id", "text").join(_shared_anchors(docs), "doc_id")
+    found = docs.select("doc_id", "text").join(_shared_anchors(docs).join(copies, "doc_id", "left_anti"), "doc_id")
     return save(found.mapInArrow(edge, "doc_id long, start int, edge long"), "edges")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans of words that stand in a document with a smaller id too.
 
-    Columns: ``doc_id``, ``start`` and ``end`` (word numbers), ``source_id`` and
-    ``source_start``. Spans of one document may overlap. Rows without an id neither
-    have spans nor are sources.
+    Columns: ``doc_id``, ``start`` and ``end`` (word numbers; null for the end of the
+    text) and ``source_id``. Spans of one document may overlap. Rows without an id
+    neither have spans nor are sources.
     """
-    edges = _edges(docs)
-    source = F.min(F.struct("doc_id", "start")).alias("source")
-    sources = edges.groupBy("edge").agg(source, F.max("doc_id").alias("last")).where("source.doc_id < last")
-    repeated = edges.join(sources.select("edge", "source"), "edge").where("source.doc_id < doc_id")
-    steps = repeated.select(
-        "doc_id", "start", F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start")
-    ).distinct()
+    copies = _copies(docs)
+    edges = _edges(docs, copies)
+    sources = edges.groupBy("edge").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    repeated = edges.join(sources.where("source_id < last"), "edge").where("source_id < doc_id")
     order = Window.partitionBy("doc_id").orderBy("start")
-    goes_on = (
-        (F.lag("start").over(order) == F.col("start") - 1)
-        & (F.lag("source_id").over(order) == F.col("source_id"))
-        & (F.lag("source_start").over(order) == F.col("source_start") - 1)
+    goes_on = (F.lag("start").over(order) == F.col("start") - 1) & (
+        F.lag("source_id").over(order) == F.col("source_id")
     )
-    heads = steps.withColumn("head", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    heads = repeated.select("doc_id", "start", "source_id").withColumn("head", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
     paths = heads.withColumn("path", F.sum("head").over(order)).groupBy("doc_id", "path")
     spans = paths.agg(
-        F.min("start").alias("start"),
-        (F.max("start") + WINDOW).alias("end"),
-        F.min("source_id").alias("source_id"),
-        F.min("source_start").alias("source_start"),
+        F.min("start").alias("start"), (F.max("start") + WINDOW).alias("end"), F.min("source_id").alias("source_id")
     )
-    return save(spans.drop("path"), "spans")
+    whole = copies.select("doc_id", F.lit(0).alias("start"), F.lit(None).cast("int").alias("end"), "source_id")
+    return save(spans.drop("path").unionByName(whole), "spans")
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -119,6 +120,8 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _kept(count: int, repeats: list[dict]) -> np.ndarray:
     keep = np.ones(count, bool)
+    if count < WINDOW:
+        return keep  # a copy of a text without a single window
     for span in repeats:
         keep[span["start"] : span["end"]] = False
     return keep
