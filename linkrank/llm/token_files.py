@@ -45,8 +45,8 @@ def _frequent_pairs(pairs: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray,
     lefts, rights, chosen = set(), set(), []
     for pair in found[order].tolist():
         left, right = pair >> 32, pair & 0xFFFFFFFF
-        if left in rights or right in lefts:
-            continue
+        if left == right or left in rights or right in lefts:
+            continue  # its places could overlap with each other or with those of a chosen pair
         lefts.add(left)
         rights.add(right)
         chosen.append(pair)
