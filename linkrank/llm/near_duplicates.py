@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import components
+from linkrank.llm.joins import narrow_side
 from linkrank.llm.runs import run_bounds, whole_runs
 from linkrank.llm.scratch import save
-from linkrank.llm.signature_tree import possible_pairs, signature
-from linkrank.llm.words import hashed_documents, mix, ngrams
+from linkrank.llm.signature_tree import FAN_OUT, leaves, possible_pairs, signature
+from linkrank.llm.words import hashed_documents, ngrams
 
 MEETINGS = 3
 #: At most this many elements are put last for being common; they are broadcast.
@@ -39,7 +40,14 @@ MOST_COMMON = 100_000
 #: Rows of one group that are compared in one task; larger groups are compared in blocks.
 BLOCK = 5_000
 
-_SEEDS = np.random.default_rng(496).integers(0, 2**64, MEETINGS, dtype=np.uint64)
+#: Sets with more elements are also compared by histogram.
+LARGE = 800
+
+_FACTORS = np.random.default_rng(496).integers(0, 2**63, (MEETINGS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_DESCRIBED = {
+    "doc_id": "long", "size": "long", "id1": "long", "id2": "long",
+    "meetings": "array<long>", "lowest": "array<long>", "bits": "binary", "counts": "binary",
+}
 
 
 def shingle_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
@@ -57,72 +65,115 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64)
+def prefix(lowest: np.ndarray, size: int, percent: int, common: np.ndarray) -> np.ndarray | None:
+    """The first elements of a set when sorted by hash with ``common`` ones last.
 
+    ``lowest`` are the set's elements with the smallest hashes; None if they do not
+    tell the prefix.
+    """
+    places = np.minimum(np.searchsorted(common, lowest), max(len(common) - 1, 0))
+    last = common[places] == lowest if len(common) else np.zeros(len(lowest), bool)
+    wanted, first = prefix_size(size, percent), lowest[~last]
+    if len(first) < wanted and len(lowest) < size:
+        return None
+    return np.concatenate([first, lowest[last]])[:wanted]
 
-def _common_elements(docs: DataFrame, n: int, percent: int) -> np.ndarray:
-    """The elements that occur in the most prefixes, in hash order, over all documents."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = shingle_sets(batch.column("text").to_pylist(), n)
-            found = [x[: prefix_size(len(x), percent)] for x in sets]
-            elements, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(_signed(elements)), pa.array(counts)], names=["element", "docs"])
-
-    counted = save(docs.select("text").mapInArrow(count, "element long, docs long").groupBy("element").agg(F.sum("docs").alias("docs")), "elements")
-    total = counted.agg(F.sum("docs")).first()[0] or 0
-    common = counted.where(F.col("docs") > max(200, total // MOST_COMMON)).select("element").toArrow()
-    return np.sort(common.column(0).to_numpy().view(np.uint64))
-
-
-def _described(docs: DataFrame, n: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: set size, two hashes that identify the set, min-hashes, prefix and signature."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("size", pa.int64()), ("id1", pa.int64()), ("id2", pa.int64())]
-        + [("meetings", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64())), ("bits", pa.binary())]
-    )
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """A column of lists of longs."""
+    ends = np.cumsum([0] + [len(x) for x in arrays]).astype(np.int32)
+    values = np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def histogram(elements: np.ndarray) -> bytes | None:
+    """How many elements of a large set fall in each of 1,024 ranges; None for a small one.
+
+    Signatures of large sets have nearly all bits set and rule out little; these do.
+    """
+    if len(elements) <= LARGE:
+        return None
+    counts = np.bincount((elements >> np.uint64(30)).astype(np.int64) % 1024, minlength=1024)
+    return counts.astype(np.uint32).tobytes()
+
+
+def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per document: set size, two hashes that identify the set, min-hashes, lowest elements, signature."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text").to_pylist(), n)):
-                row = {"doc_id": doc_id, "size": len(found)}
-                if len(found):
-                    places = np.minimum(np.searchsorted(shared.value, found), max(len(shared.value) - 1, 0))
-                    last = shared.value[places] == found if len(shared.value) else np.zeros(len(found), bool)
-                    prefix = np.concatenate([found[~last], found[last]])[: prefix_size(len(found), percent)]
-                    hashes = [mix(found ^ seed) for seed in _SEEDS]
-                    row |= {
-                        "id1": int(_signed(hashes[0].sum(keepdims=True))[0]),
-                        "id2": int(_signed(hashes[1].sum(keepdims=True))[0]),
-                        "meetings": [int(_signed(h.min(keepdims=True))[0]) for h in hashes],
-                        "prefix": _signed(prefix),
-                        "bits": signature(found).tobytes(),
-                    }
-                rows.append(row)
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    fields = "doc_id long, size long, id1 long, id2 long, meetings array<long>, prefix array<long>, bits binary"
-    return docs.select("doc_id", "text").mapInArrow(describe, fields)
-
-
-def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose ``key`` others share, sorted into groups that one task can compare.
-
-    A group of more than ``BLOCK`` rows is dealt to blocks, and each pair of
-    blocks becomes a group, so every pair of rows still meets.
+            sizes, ids, meetings, lowest, bits, counts = [], [], [], [], [], []
+            for found in shingle_sets(batch.column("text").to_pylist(), n):
+                sizes.append(len(found))
+                ids.append((found.sum(dtype=np.uint64), (found * found).sum(dtype=np.uint64)))
+                hashes = found * _FACTORS
+                meetings.append((hashes ^ (hashes >> np.uint64(32))).min(axis=1, initial=np.iinfo(np.uint64).max))
+                lowest.append(found[: 2 * prefix_size(len(found), percent) + 16])
+                bits.append(signature(found).tobytes())
+                counts.append(histogram(found))
+            ids = np.array(ids, np.uint64).reshape(-1, 2).view(np.int64)
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids[:, 0]), pa.array(ids[:, 1])]
+            columns += [_lists(meetings), _lists(lowest), pa.array(bits, pa.binary()), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=list(_DESCRIBED))
+
+    return docs.select("doc_id", "text").mapInArrow(describe, ", ".join(map(" ".join, _DESCRIBED.items())))
+
+
+def _prefixes(sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id`` and ``element`` for the prefix of each set.
+
+    Elements in very many prefixes are put last. Only sets that are mostly made of
+    such elements need their texts again.
+    """
+    spark = sets.sparkSession
+    size = F.col("size")
+    leading = size - F.ceil(size * percent / 100) + 1
+    counted = save(sets.select(F.explode(F.slice("lowest", F.lit(1), leading.cast("int"))).alias("element")).groupBy("element").count(), "elements")
+    total = counted.agg(F.sum("count")).first()[0] or 0
+    common = counted.where(F.col("count") > max(200, total // MOST_COMMON)).select("element").toArrow()
+    shared = spark.sparkContext.broadcast(np.sort(common.column(0).to_numpy().view(np.uint64)))
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lowest, sizes = batch.column("lowest"), batch.column("size").to_pylist()
+            values, ends = lowest.flatten().to_numpy().view(np.uint64), np.cumsum(lowest.value_lengths().to_numpy())
+            found = [prefix(x, size, percent, shared.value) for x, size in zip(np.split(values, ends[:-1]), sizes)]
+            known = pa.array([x is not None for x in found])
+            lists = _lists([values[:0] if x is None else x for x in found])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), known, lists], names=["doc_id", "known", "prefix"])
+
+    def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = shingle_sets(batch.column("text").to_pylist(), n)
+            lists = _lists([prefix(x, len(x), percent, shared.value) for x in sets])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], names=["doc_id", "prefix"])
+
+    ordered = save(sets.select("doc_id", "size", "lowest").mapInArrow(order, "doc_id long, known boolean, prefix array<long>"), "prefixes")
+    unknown = narrow_side(ordered.where("not known").select("doc_id").distinct())
+    unknown = docs.select("doc_id", "text").join(unknown, "doc_id")
+    again = unknown.mapInArrow(read_again, "doc_id long, prefix array<long>")
+    return ordered.where("known").select("doc_id", "prefix").unionByName(again)
+
+
+def _in_groups(rows: DataFrame, key: str) -> DataFrame:
+    """``doc_id`` and ``group`` for the rows whose ``key`` others share.
+
+    A key with more than ``BLOCK`` rows is dealt to blocks, and each pair of
+    blocks becomes a group, so every pair of rows still meets in a task.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1")
     blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     met = rows.join(sizes, key).withColumn("own", own)
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.array(F.least(i, F.col("own")), F.greatest(i, F.col("own"))))
-    group = F.when(blocks == 1, F.col(key)).otherwise(F.xxhash64(key, "pair"))
-    dealt = met.withColumn("pair", F.explode(pairs)).withColumn("group", group).drop("rows", "own", "pair", key)
-    return dealt.repartition("group").sortWithinPartitions("group")
+    pair = lambda other: F.array(F.least(other, F.col("own")), F.greatest(other, F.col("own")))
+    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), pair)
+    group = F.when(F.col("rows") <= BLOCK, F.col(key)).otherwise(F.xxhash64(key, "pair"))
+    return met.withColumn("pair", F.explode(pairs)).select("doc_id", group.alias("group"))
+
+
+def _gathered(groups: DataFrame, described: DataFrame) -> DataFrame:
+    """The rows of ``described`` for each group, sorted by group inside a task."""
+    return described.join(narrow_side(groups), "doc_id").repartition("group").sortWithinPartitions("group")
 
 
 class _Forest:
@@ -170,6 +221,24 @@ def _links_where_texts_meet(met: DataFrame, n: int, percent: int) -> DataFrame:
     return met.select("group", "doc_id", "text").mapInArrow(link, "a long, b long")
 
 
+def _possible_in_groups(
+    group: np.ndarray, bits: np.ndarray, sizes: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Possible pairs inside each run of ``group``; groups that fit in one node are compared at once."""
+    bounds = run_bounds(group)
+    lengths = np.diff(bounds)
+    left = np.repeat(bounds[1:], lengths) - np.arange(len(group))  # rows to the end of the group
+    small = np.repeat(lengths <= FAN_OUT, lengths)
+    rows = leaves(bits, sizes)
+    for step in range(1, FAN_OUT):
+        a = np.flatnonzero(small & (left > step))
+        keep = rows.possible(a, a + step, percent)
+        yield a[keep], a[keep] + step
+    for start, end in zip(bounds[:-1][lengths > FAN_OUT].tolist(), bounds[1:][lengths > FAN_OUT].tolist()):
+        for a, b in possible_pairs(bits[start:end], sizes[start:end], percent):
+            yield a + start, b + start
+
+
 def _pairs_left(met: DataFrame, percent: int) -> DataFrame:
     """Pairs that signatures can't rule out, of sets that never met and aren't in one group."""
 
@@ -180,20 +249,33 @@ def _pairs_left(met: DataFrame, percent: int) -> DataFrame:
             ids, sizes, component = column("doc_id"), column("size"), column("component")
             meetings = np.stack([column(f"meeting{i}") for i in range(MEETINGS)], axis=1)
             bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
-            bounds = run_bounds(column("group"))
-            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                if (component[start:end] == component[start]).all():
-                    continue
-                for a, b in possible_pairs(bits[start:end], sizes[start:end], percent):
-                    a, b = a + start, b + start
-                    new = (component[a] != component[b]) & (meetings[a] != meetings[b]).all(axis=1)
-                    if new.any():
-                        a, b = ids[a[new]], ids[b[new]]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], schema=_EDGES)
+            group = column("group")
+            for a, b in _possible_in_groups(group, bits, sizes, percent):
+                new = (component[a] != component[b]) & (meetings[a] != meetings[b]).all(axis=1)
+                a, b = ids[a[new]], ids[b[new]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], schema=_EDGES)
 
     return met.mapInArrow(pair, "a long, b long").distinct()
 
 
+def _pairs_by_histogram(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs of large sets whose histograms overlap too little."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for one, other in zip(batch.column("counts_a"), batch.column("counts_b")):
+                if one.is_valid and other.is_valid:
+                    x, y = (np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in (one, other))
+                    keep.append(bool((100 + percent) * np.minimum(x, y).sum() >= percent * (x.sum() + y.sum())))
+                else:
+                    keep.append(True)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("counts").alias(f"counts_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs of documents that are similar."""
 
@@ -216,35 +298,40 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     nothing. Rows that repeat an id count as one document if their texts agree; a
     row without an id gets a component only through documents with equal sets.
     """
-    described = save(_described(docs, n, percent, _common_elements(docs, n, percent)), "sets")
+    described = save(_described(docs, n, percent), "described")
     filled = described.where("size > 0 and doc_id is not null")
     classes = save(filled.groupBy("id1", "id2").agg(F.min("doc_id").alias("first")), "classes")
     # One row for each different set.
-    sets = filled.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "id1", "id2"])
-
-    keys = save(sets.select("doc_id", F.posexplode("meetings").alias("turn", "key")), "meetings")
-    keys = keys.select("doc_id", F.xxhash64("turn", "key").alias("key"))
-    crowded = keys.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1").select("key")
-    meeting = keys.join(crowded, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    texts = docs.select("doc_id", "text").join(meeting, "doc_id").dropDuplicates(["doc_id"])
-    texts = save(texts, "meeting-texts")
-    met = _in_blocks(texts.select("doc_id", "text", F.explode("keys").alias("key")), "key")
+    first = classes.select("id1", "id2", F.col("first").alias("doc_id"))
+    sets = save(filled.join(first, ["id1", "id2", "doc_id"], "left_semi").dropDuplicates(["doc_id", "id1", "id2"]), "sets")
+
+    keys = sets.select("doc_id", F.posexplode("meetings").alias("turn", "key"))
+    keys = save(keys.select("doc_id", F.xxhash64("turn", "key").alias("key")), "meetings")
+    met = _gathered(save(_in_groups(keys, "key"), "groups"), docs.select("doc_id", "text"))
     links = save(_links_where_texts_meet(met, n, percent), "links")
     grouped = components(links)
 
-    waiting = (
-        sets.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
-        .select(
-            "doc_id", "size", "component", "bits", F.explode("prefix").alias("element"),
+    component = grouped.withColumnRenamed("node", "doc_id")
+    grouped_sets = save(
+        sets.join(component, "doc_id", "left").select(
+            "doc_id", "size", F.coalesce("component", "doc_id").alias("component"), "bits",
             *[F.col("meetings")[i].alias(f"meeting{i}") for i in range(MEETINGS)],
-        )
+        ),
+        "grouped-sets",
+    )
+    prefixes = _prefixes(sets, docs, n, percent).join(component, "doc_id", "left")
+    elements = save(
+        prefixes.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("prefix").alias("element")),
+        "elements",
     )
-    shared = waiting.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = waiting.join(shared.where("low < high").select("element"), "element")
-    pairs = save(_pairs_left(_in_blocks(apart, "element"), percent), "pairs")
+    shared = elements.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = save(elements.join(shared.where("low < high"), "element").select("doc_id", "element"), "apart")
+    waiting = _gathered(save(_in_groups(apart, "element"), "groups"), grouped_sets)
+    pairs = save(_pairs_left(waiting, percent), "pairs")
+    pairs = save(_pairs_by_histogram(pairs, sets, percent), "pairs")
     if not pairs.isEmpty():
         ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        ends = narrow_side(save(ends, "pair-ends"))
         needed = save(docs.select("doc_id", "text").join(ends, "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
         more = save(_compared(pairs, needed, n, percent), "links")
         grouped = components(links.unionByName(more))

@@ -56,11 +56,16 @@ class Level:
         return near
 
 
+def leaves(bits: np.ndarray, sizes: np.ndarray) -> Level:
+    """The lowest level: the sets themselves."""
+    sizes = sizes.astype(np.int64)
+    return Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))
+
+
 def possible_pairs(bits: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs of the sets whose similarity may reach ``percent``, each pair once."""
     order = np.argsort(sizes, kind="stable")
-    bits, sizes = bits[order], sizes[order].astype(np.int64)
-    levels = [Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))]
+    levels = [leaves(bits[order], sizes[order])]
     while len(levels[-1].low) > 1:
         levels.append(levels[-1].parents())
     zero = np.zeros(1, np.int64)
