@@ -16,12 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.joins import narrow_side
 from linkrank.llm.scratch import save
-from linkrank.llm.words import CHUNK_BYTES, mix
+from linkrank.llm.words import CHUNK_BYTES, powers
 
 #: Lengths of the n-grams in bytes of UTF-8, and buckets they are hashed to.
 LENGTHS = (6, 8)
-BUCKETS = 1 << 20
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
 #: Features with the strongest evidence, and labelled texts of each class in the fit.
 MOST_FEATURES = 4096
 SAMPLE_PER_CLASS = 10_000
@@ -33,6 +35,7 @@ RIDGE = 1e-4
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _LOWER[list(b"\t\n\x0b\x0c\r")] = 32
+_LETTERS = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C13)
 
 
@@ -40,14 +43,16 @@ def _buckets(data: bytes) -> Iterator[np.ndarray]:
     """Buckets of the n-grams of a text, a stretch at a time; the text's ends count as spaces."""
     codes = _LOWER[np.frombuffer(b" " + data + b" ", np.uint8)]
     for start in range(0, len(codes), CHUNK_BYTES):
-        part = codes[start : start + CHUNK_BYTES + max(LENGTHS) - 1].astype(np.uint64)
+        part = codes[start : start + CHUNK_BYTES + max(LENGTHS) - 1]
+        up, down = powers(len(part))
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_LETTERS[part] * up, out=total[1:])
         for length in LENGTHS:
             count = min(len(part) - length + 1, CHUNK_BYTES)
             if count > 0:
-                grams = np.full(count, length, np.uint64)
-                for i in range(length):
-                    grams = grams * _STEP + part[i : i + count]
-                yield (mix(grams) >> np.uint64(44)).astype(np.int64)
+                grams = (total[length : length + count] - total[:count]) * down[:count] + np.uint64(length)
+                grams ^= grams >> np.uint64(32)
+                yield ((grams * _STEP) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def features(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
@@ -149,7 +154,7 @@ def train(labelled: DataFrame, seed: int = 17) -> Model:
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """Replace ``text`` by its ``score``; null and empty texts have the score of no evidence."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB, whatever the corpus
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 1 MB, whatever the corpus
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +176,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; labels of held-out documents take no part."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")
-    labelled = docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id")
+    labelled = docs.join(narrow_side(labels.where(~held_out(F.col("doc_id")))), "doc_id")
     model = train(save(labelled, "labelled"))
     return score(docs, model).select(
         "doc_id",

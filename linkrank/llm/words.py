@@ -58,6 +58,12 @@ class _Tables:
             cls.up, cls.down = _powers(_BASE, size), _powers(_INVERSE, size)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base, and of its inverse."""
+    _Tables.grow(n)
+    return _Tables.up[:n], _Tables.down[:n]
+
+
 def _hash_bytes(joined: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     """(word hashes, word start positions) of one run of bytes."""
     data = np.frombuffer(joined, dtype=np.uint8)
@@ -65,10 +71,10 @@ def _hash_bytes(joined: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     inside[1:-1] = _IS_WORD[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    _Tables.grow(len(data) + 1)
+    up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_LOWER if lower else _LETTERS)[data] * _Tables.up[: len(data)], out=total[1:])
-    raw = (total[ends] - total[starts]) * _Tables.down[starts]
+    np.cumsum((_LOWER if lower else _LETTERS)[data] * up[:-1], out=total[1:])
+    raw = (total[ends] - total[starts]) * down[starts]
     return mix(raw + (ends - starts).astype(np.uint64)), starts
 
 
