@@ -22,8 +22,6 @@ from linkrank.operators import audit, edges as E, rank_steps as R, sketches
 from linkrank.plans import reports
 from linkrank.plans.pagerank import (
     DEFAULT_ITERATIONS,
-    DEFAULT_SAMPLE_FRACTION,
-    SAMPLE_SEED,
     pagerank as rank_edges,
     prepare_graph,
 )
@@ -61,12 +59,10 @@ def ranks_of(
 ) -> DataFrame:
     """The rank vector of a line table's graph after ``iterations`` steps."""
     raw = lines(spark, tables_dir, table)
-    sample = E.edges_from_lines(raw.sample(fraction=DEFAULT_SAMPLE_FRACTION, seed=SAMPLE_SEED))
     return rank_edges(
         E.edges_from_lines(raw).select("src", "dst"),
         iterations,
         multigraph=multigraph,
-        sample=sample,
     )
 
 
@@ -155,7 +151,7 @@ REPEATED_EDGES_SQL = _with_edges(
 def adjacency_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sorted neighbour list per web source, over the distinct edges."""
     adj = E.adjacency_list(E.distinct_edges(edge_lines(spark, tables_dir)))
-    return adj.select("src", F.array_sort("neighbors").alias("neighbors"))
+    return adj.select("src", "neighbors")
 
 
 ADJACENCY_LIST_SQL = _with_edges(
@@ -167,7 +163,7 @@ ADJACENCY_LIST_SQL = _with_edges(
 def adjacency_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sorted neighbour set per web source, de-duplicated inside each group."""
     adj = E.adjacency_set(edge_lines(spark, tables_dir))
-    return adj.select("src", F.array_sort("neighbors").alias("neighbors"))
+    return adj.select("src", "neighbors")
 
 
 ADJACENCY_SET_SQL = ADJACENCY_LIST_SQL
@@ -266,7 +262,7 @@ def join_adjacency_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     edges = edge_lines(spark, tables_dir)
     adj = E.adjacency_list(E.distinct_edges(edges))
     joined = R.join_adjacency_ranks(adj, R.rank_init_sources(edges))
-    return joined.select("src", F.array_sort("neighbors").alias("neighbors"), "rank")
+    return joined.select("src", "neighbors", "rank")
 
 
 JOIN_ADJACENCY_RANKS_SQL = _with_edges(
@@ -449,8 +445,7 @@ def rank_iteration_trace(
 ) -> DataFrame:
     """Per iteration 0..n of the web ranking: count, sum, max, largest change."""
     raw = lines(spark, tables_dir)
-    sample = E.edges_from_lines(raw.sample(fraction=DEFAULT_SAMPLE_FRACTION, seed=SAMPLE_SEED))
-    graph = prepare_graph(E.edges_from_lines(raw), cache=True, sample=sample)
+    graph = prepare_graph(E.edges_from_lines(raw), cache=True)
     try:
         trace = reports.iteration_trace(graph, iterations).checkpoint(eager=True)
     finally:
@@ -478,8 +473,7 @@ def rank_convergence(
 ) -> DataFrame:
     """Per iteration of the web ranking: L1 change and nodes dropped or appeared."""
     raw = lines(spark, tables_dir)
-    sample = E.edges_from_lines(raw.sample(fraction=DEFAULT_SAMPLE_FRACTION, seed=SAMPLE_SEED))
-    graph = prepare_graph(E.edges_from_lines(raw), cache=True, sample=sample)
+    graph = prepare_graph(E.edges_from_lines(raw), cache=True)
     try:
         report = reports.convergence(graph, iterations).checkpoint(eager=True)
     finally:

@@ -16,9 +16,6 @@ from linkrank.operators.sorting import pin, require_columns, sort_rows, with_pos
 from linkrank.plans.pagerank import (
     DEFAULT_CHECKPOINT_EVERY,
     DEFAULT_ITERATIONS,
-    DEFAULT_SAMPLE_FRACTION,
-    SAMPLE_SEED,
-    has_checkpoint_dir,
     iterate,
     prepare_graph,
 )
@@ -53,7 +50,6 @@ def rank_job(
     grouped_dedup: bool = False,
     state_dir: str | None = None,
     checkpoint_every: int | None = None,
-    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
     on_iteration: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Rank the nodes of text edge-list files and write ``node,rank`` CSV.
@@ -72,26 +68,20 @@ def rank_job(
     without the cache runs as one plan in which Spark reuses the arranged
     edges' shuffle output (each checkpoint would re-read the input).
     """
-    reliable = has_checkpoint_dir(spark)
     raw = read_lines(spark, input_path)
     lines = raw.repartition(input_partitions) if input_partitions else raw
-    sample = None
-    if sample_fraction < 1.0:
-        sample = edges_from_lines(raw.sample(fraction=sample_fraction, seed=SAMPLE_SEED))
     graph = prepare_graph(
         edges_from_lines(lines),
         multigraph=multigraph,
         grouped_dedup=grouped_dedup,
         cache=cache,
-        sample_fraction=sample_fraction,
-        sample=sample,
     )
     try:
         ranks = iterate(
             graph,
             iterations,
             state_dir=state_dir,
-            checkpoint_every=_checkpoint_every(checkpoint_every, cache, reliable),
+            checkpoint_every=checkpoint_every or (DEFAULT_CHECKPOINT_EVERY if cache else None),
             on_iteration=on_iteration,
         )
         write_rank_csv(ranks, output_path)
@@ -100,14 +90,6 @@ def rank_job(
     return read_rank_csv(spark, output_path)
 
 
-def _checkpoint_every(requested: int | None, cache: bool, reliable: bool) -> int | None:
-    if not reliable:
-        return None
-    if requested is not None:
-        return requested
-    return DEFAULT_CHECKPOINT_EVERY if cache else None
-
-
 def default_input_partitions(input_path: str) -> int:
     """The general entry point's preset: 15 for a ``.txt`` file, else 225."""
     return TXT_INPUT_PARTITIONS if str(input_path).endswith(".txt") else FOLDER_INPUT_PARTITIONS

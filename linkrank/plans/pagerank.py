@@ -54,13 +54,6 @@ DEFAULT_ITERATIONS = 10
 # work a lost executor costs and the size of the plan Spark re-optimises.
 DEFAULT_CHECKPOINT_EVERY = 5
 
-# Sources with fewer edge rows than this are never split off, whatever the
-# partition count: a source this small cannot slow one task noticeably.
-DEFAULT_MIN_SPLIT_ROWS = 200_000
-
-# Share of edge rows counted to find hot sources, and the sample's seed.
-DEFAULT_SAMPLE_FRACTION = 0.01
-SAMPLE_SEED = 17
 _HOT_SCHEMA = "src string"
 
 _STATE_DIR = re.compile(r"^iteration=(\d+)$")
@@ -109,9 +102,6 @@ def prepare_graph(
     grouped_dedup: bool = False,
     partitions: int | None = None,
     cache: bool = False,
-    min_split_rows: int = DEFAULT_MIN_SPLIT_ROWS,
-    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
-    sample: DataFrame | None = None,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
 ) -> RankGraph:
     """Arrange an edge table (``src``, ``dst``; null-free) for ranking.
@@ -123,13 +113,9 @@ def prepare_graph(
     give the same edge set.  A multigraph keeps repeats as a ``weight`` per
     distinct edge.  Edges of hot sources are never gathered on one partition.
 
-    Hot sources are found exactly when the graph is held: the de-duplicated
-    edges are held briefly, their per-source counts pick the hot sources, and
-    the arranged tables are filled from that copy, so the input is read once.
-    Otherwise they are estimated from a ``sample_fraction`` sample of the edge
-    rows (``1.0`` counts them all); ``sample`` may supply edges parsed from a
-    sample of the raw input drawn at that fraction.  The choice only decides
-    how the work is spread; any split gives the same ranks.
+    The prepared edges are held while their sources are counted, and the
+    arranged tables are filled from that copy, so the input is read once.
+    Sources with more than a fair partition share of the edges are hot.
 
     ``partitions`` is the number of edge partitions; it defaults to
     ``spark.sql.shuffle.partitions`` and is never set below it, so that the
@@ -144,54 +130,27 @@ def prepare_graph(
     shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n = max(partitions or shuffle_parts, shuffle_parts)
     pairs = edges.select("src", "dst")
-    # Splitting off hot sources reads each rank vector twice per iteration, so
-    # the vectors must be cut from the plan; that needs a checkpoint folder.
-    splittable = has_checkpoint_dir(spark)
-    staged = None
-    if cache and not grouped_dedup:
-        # The de-duplicated edges are held briefly and counted exactly, so no
-        # extra pass over the input is needed to find hot sources.
-        if multigraph:
-            staged = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-        else:
-            staged = pairs.distinct()
-        staged = staged.persist(storage_level)
-        hot = _hot_sources(staged.select("src"), n, min_split_rows, 1.0) if splittable else None
+    if grouped_dedup and not multigraph:
+        staged = pairs
+    elif multigraph:
+        staged = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
     else:
-        if sample is None:
-            sample = pairs if sample_fraction >= 1.0 else pairs.sample(
-                fraction=sample_fraction, seed=SAMPLE_SEED
-            )
-        hot = (
-            _hot_sources(sample.select("src"), n, min_split_rows, sample_fraction)
-            if splittable
-            else None
-        )
+        staged = pairs.distinct()
+    staged = staged.persist(storage_level)
+    hot = _hot_sources(staged.select("src"), n)
 
-    def arrange(part: DataFrame, by_source: bool) -> DataFrame:
-        """De-duplicate (or weigh) one part of the edges."""
-        if staged is not None:
-            return part
-        if multigraph:
-            return part.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
-        if grouped_dedup and by_source:
-            # Already on the source's partition: drop repeats in place.
-            return part.dropDuplicates(["src", "dst"])
-        return part.distinct()
-
-    base = pairs if staged is None else staged
     if hot is None:
-        cold_pairs, hot_pairs = base, None
+        cold_pairs, hot_pairs = staged, None
     else:
-        tagged = base.join(F.broadcast(hot.select("src", F.lit(True).alias("_hot"))), "src", "left")
+        tagged = staged.join(F.broadcast(hot.select("src", F.lit(True).alias("_hot"))), "src", "left")
         cold_pairs = tagged.where(F.col("_hot").isNull()).drop("_hot")
         hot_pairs = tagged.where(F.col("_hot")).drop("_hot")
 
+    cold, hot_edges = cold_pairs.repartition(n, "src"), hot_pairs
     if grouped_dedup and not multigraph:
-        cold = arrange(cold_pairs.repartition(n, "src"), by_source=True)
-    else:
-        cold = arrange(cold_pairs, by_source=False).repartition(n, "src")
-    hot_edges = None if hot_pairs is None else arrange(hot_pairs, by_source=False)
+        # Ordinary sources are already on one partition: drop repeats in place.
+        cold = cold.dropDuplicates(["src", "dst"])
+        hot_edges = None if hot_pairs is None else hot_pairs.distinct()
 
     # With hot sources every iteration is cut from the plan (see `iterate`),
     # so the arranged edges are held; otherwise each cut would rebuild them.
@@ -217,41 +176,26 @@ def prepare_graph(
     if cache:
         graph.sources = sources.persist(storage_level)
         graph.held = [x for x in (cold, hot_edges, graph.sources) if x is not None]
-    if staged is not None:
         # Fill the arranged tables from the staged copy, then let it go.
         for frame in graph.held:
             frame.count()
         staged.unpersist()
+    else:
+        graph.held = [staged]
     return graph
 
 
-def _hot_sources(
-    sampled: DataFrame, partitions: int, min_split_rows: int, sample_fraction: float
-) -> DataFrame | None:
+def _hot_sources(sources: DataFrame, partitions: int) -> DataFrame | None:
     """Sources holding more than a fair partition share of the edge rows.
 
-    ``threshold = max(ceil(rows_total / partitions), min_split_rows)`` over
-    (estimated) raw row counts.  Fewer than ``partitions`` sources can exceed
-    it, so the table brought to the driver and broadcast has a proven size
-    bound.  Returns ``None`` when no source is hot.
+    Fewer than ``partitions`` sources can exceed it, so the table brought to the
+    driver and broadcast has a proven size bound.  Returns ``None`` when no
+    source is hot.
     """
-    spark = sampled.sparkSession
-    counts = sampled.groupBy("src").agg(
-        (F.count(F.lit(1)) / F.lit(min(sample_fraction, 1.0))).alias("rows")
-    )
-    threshold = counts.select(
-        F.greatest(
-            F.ceil(F.sum("rows") / F.lit(partitions)), F.lit(max(min_split_rows, 1))
-        ).cast("double")
-    ).scalar()
-    hot_rows = (
-        counts.where(F.col("rows") > threshold)
-        .select("src")
-        .collect()
-    )
-    if not hot_rows:
-        return None
-    return spark.createDataFrame(hot_rows, _HOT_SCHEMA)
+    counts = sources.groupBy("src").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows")).first()[0] or 0
+    hot_rows = counts.where(F.col("rows") > math.ceil(total / partitions)).select("src").collect()
+    return sources.sparkSession.createDataFrame(hot_rows, _HOT_SCHEMA) if hot_rows else None
 
 
 def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
@@ -311,7 +255,9 @@ def iterate(
         raise ValueError("iterations must be >= 0")
     spark = graph.edges.sparkSession
     start, ranks = 0, graph.initial_ranks()
+    fs.scratch_root(spark)
     if state_dir is not None:
+        _claim_state(graph, state_dir, damping)
         start, saved = _last_saved(spark, state_dir, iterations)
         if saved is not None:
             ranks = saved
@@ -333,6 +279,20 @@ def iterate(
     return ranks
 
 
+def _claim_state(graph: RankGraph, state_dir: str, damping: float) -> None:
+    """Tie a state folder to its graph and settings; fail if it holds another run's."""
+    edges = graph.edges if graph.hot_edges is None else graph.edges.unionByName(graph.hot_edges)
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*edges.columns).cast("decimal(38,0)"))).first()
+    run = f"edges={row[0]} hash={row[1]} damping={damping} multigraph={graph.multigraph}"
+    spark, path = edges.sparkSession, f"{state_dir.rstrip('/')}/run"
+    if fs.is_complete(spark, path):
+        saved = spark.read.text(path).first()[0]
+        if saved != run:
+            raise ValueError(f"{state_dir} holds the ranks of another run ({saved}); this one is {run}")
+    else:
+        spark.createDataFrame([(run,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
 def _last_saved(
     spark: SparkSession, state_dir: str, iterations: int
 ) -> tuple[int, DataFrame | None]:
@@ -349,13 +309,6 @@ def _last_saved(
     return k, spark.read.parquet(path)
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    """True if the session names a (shared) checkpoint folder."""
-    return bool(
-        spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    )
-
-
 def pagerank(
     edges: DataFrame,
     iterations: int = DEFAULT_ITERATIONS,
@@ -364,39 +317,17 @@ def pagerank(
     multigraph: bool = False,
     grouped_dedup: bool = False,
     partitions: int | None = None,
-    min_split_rows: int = DEFAULT_MIN_SPLIT_ROWS,
-    sample_fraction: float = DEFAULT_SAMPLE_FRACTION,
-    sample: DataFrame | None = None,
     checkpoint_every: int | None = DEFAULT_CHECKPOINT_EVERY,
 ) -> DataFrame:
     """Rank the nodes of an edge table (``src``, ``dst``); returns ``node, rank``.
 
-    When the session has a checkpoint folder, the arranged graph is held in
-    memory for the iterations, the rank vector is checkpointed every
-    ``checkpoint_every`` iterations and at the end, and the graph is released
-    before returning: the result reads from the checkpoint and survives the
-    loss of any executor.  Without a checkpoint folder the result is a lazy
-    plan in which Spark reuses the arranged edges' exchange in every
-    iteration.
+    The arranged graph is held for the iterations, the rank vector is
+    checkpointed every ``checkpoint_every`` iterations and at the end, and the
+    graph is released before returning: the result reads from the checkpoint
+    and survives the loss of any executor.
     """
-    reliable = has_checkpoint_dir(edges.sparkSession)
-    graph = prepare_graph(
-        edges,
-        multigraph=multigraph,
-        grouped_dedup=grouped_dedup,
-        partitions=partitions,
-        cache=reliable,
-        min_split_rows=min_split_rows,
-        sample_fraction=sample_fraction,
-        sample=sample,
-    )
-    ranks = iterate(
-        graph,
-        iterations,
-        damping=damping,
-        checkpoint_every=checkpoint_every if reliable else None,
-    )
-    if reliable:
-        ranks = ranks.checkpoint(eager=True)
-        graph.release()
-    return ranks
+    with prepare_graph(
+        edges, multigraph=multigraph, grouped_dedup=grouped_dedup, partitions=partitions, cache=True
+    ) as graph:
+        ranks = iterate(graph, iterations, damping=damping, checkpoint_every=checkpoint_every)
+        return ranks.checkpoint(eager=True)

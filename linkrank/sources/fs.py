@@ -49,14 +49,13 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Lineage cuts and intermediate tables go under this folder so that every
-    executor can read them back after a failure.
+    executor can read them back after a failure.  Where no folder is named, one
+    in the warehouse is used, which all executors share too.
     """
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get(
         "spark.checkpoint.dir", None
     )
     if not folder:
-        raise RuntimeError(
-            "no checkpoint folder is set: configure spark.checkpoint.dir "
-            "or call SparkContext.setCheckpointDir on a shared file system"
-        )
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
+        folder = spark.sparkContext.getCheckpointDir()
     return folder

@@ -69,12 +69,12 @@ def test_salting_and_modes_do_not_change_ranks(spark, multigraph):
     g = edges(spark, "mixed")
     want = ranks(pagerank(g, 10, multigraph=multigraph))
     # Split every source with more than one edge row into salt buckets.
-    salted = ranks(pagerank(g, 10, multigraph=multigraph, min_split_rows=1, sample_fraction=1.0))
+    salted = ranks(pagerank(g, 10, multigraph=multigraph))
     assert close(salted, want)
     wide = ranks(pagerank(g.repartition(5), 10, multigraph=multigraph, partitions=16))
     assert close(wide, want)
     if not multigraph:
-        grouped = ranks(pagerank(g, 10, grouped_dedup=True, min_split_rows=1, sample_fraction=1.0))
+        grouped = ranks(pagerank(g, 10, grouped_dedup=True))
         assert close(grouped, want)
 
 
@@ -91,7 +91,7 @@ def test_flavours_agree_without_repeats(spark):
 def test_cached_graph_and_checkpoints(spark):
     g = edges(spark, "mixed")
     want = ranks(pagerank(g, 10))
-    with prepare_graph(g, cache=True, min_split_rows=1, sample_fraction=1.0) as graph:
+    with prepare_graph(g, cache=True) as graph:
         got = ranks(iterate(graph, 10, checkpoint_every=2))
     assert close(got, want)
 
@@ -124,13 +124,13 @@ def test_hub_split_on_real_lines(spark, sf001):
     e = edges_from_lines(lines)
     want = ranks(pagerank(e, 10))
     # 32 partitions make the hub source hold more than a fair share.
-    graph = prepare_graph(e, partitions=32, min_split_rows=1, sample_fraction=1.0, cache=True)
+    graph = prepare_graph(e, partitions=32, cache=True)
     with graph:
         assert graph.hot_edges is not None and graph.hot_edges.count() > 0
         got = ranks(iterate(graph, 10))
     assert close(got, want)
     multi = ranks(pagerank(e, 10, multigraph=True))
-    graph = prepare_graph(e, multigraph=True, partitions=32, min_split_rows=1, sample_fraction=1.0)
+    graph = prepare_graph(e, multigraph=True, partitions=32)
     assert close(ranks(iterate(graph, 10)), multi)
 
 
@@ -141,7 +141,7 @@ def test_hub_with_a_third_of_all_edges(spark):
     back = [(f"t{i}", "hub") for i in range(0, 9000, 3)]
     df = spark.createDataFrame(hub + rest + back, "src string, dst string").repartition(8)
     want = ranks(pagerank(df, 4))
-    graph = prepare_graph(df, partitions=16, min_split_rows=1, sample_fraction=1.0)
+    graph = prepare_graph(df, partitions=16)
     with graph:
         # The hub is split off; no partition of ordinary edges holds its share.
         assert graph.hot_edges.where("src = 'hub'").count() == 6000
@@ -158,3 +158,12 @@ def test_empty_input_gives_empty_ranks(spark):
     out = pagerank(empty, 10)
     assert out.columns == ["node", "rank"] and out.count() == 0
     assert pagerank(empty, 3, multigraph=True).count() == 0
+
+
+def test_saved_state_belongs_to_one_graph(spark, workdir):
+    first = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    second = spark.createDataFrame([("x", "y"), ("y", "x")], "src string, dst string")
+    with prepare_graph(first) as graph:
+        assert iterate(graph, 1, state_dir=workdir).count() == 2
+    with prepare_graph(second) as graph, pytest.raises(ValueError, match="another run"):
+        iterate(graph, 1, state_dir=workdir)

@@ -52,8 +52,7 @@ def test_matches_brute_force(spark, seed, multigraph):
         assert got.keys() == want.keys()
         assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
     # Hot-source splitting and caching give the same ranks.
-    graph = prepare_graph(df, multigraph=multigraph, partitions=16, min_split_rows=1,
-                          sample_fraction=1.0, cache=True)
+    graph = prepare_graph(df, multigraph=multigraph, partitions=16, cache=True)
     with graph:
         split = {r.node: r.rank for r in iterate(graph, 6).collect()}
     want = brute_force(rows, 6, multigraph)
