@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from linkrank.llm import archives, fingerprints, mixing, near_duplicates, packing, quality
 from linkrank.llm import repeated_spans, sharding, token_files, toxicity
-from linkrank.llm.tokenizer import read_tokenizer
+from linkrank.llm.tokenizer import PieceTokenizer, read_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FIELDS = "doc_id long, text string, lang string, source string, n_chars long, size string, shard string"
@@ -82,6 +82,20 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert {(r.page_id, r.refers_to) for r in records.where("record_type = 'revisit'").collect()} == {(4, 2)}
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_have_the_ids_of_whole_texts(name):
+    from tokenizers import Tokenizer
+
+    texts = [
+        "a <|endoftext|>b", "  <|endoftext|>", "x<|startoftext|>  y", "", None, " \n\t ", "12 345\r\n\r\n  k",
+        "Ünï 漢字  'S don't\x85x\u3000y \x1c z", "a\u200bb \ufeff e \u0301x", "  İ  lead  trail  ", "again " * 500,
+    ]
+    definition = read_tokenizer(name)
+    library = Tokenizer.from_str(definition)
+    found = PieceTokenizer(definition).encode(texts, end_id=7)
+    assert [x.tolist() for x in found] == [library.encode(t or "", add_special_tokens=False).ids + [7] for t in texts]
+
+
 def test_packing_keeps_every_token(docs, nothing):
     definition = read_tokenizer("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, definition).collect()
