@@ -1,7 +1,7 @@
 """Token ids of many texts, encoding each distinct word only once.
 
-A byte-pair tokenizer never joins text across the point where white space
-follows a word, so the ids of a text are the ids of its pieces put together. The
+A byte-pair tokenizer never joins text across the point where white space or
+punctuation follows a word, so the ids of a text are the ids of its pieces put together. The
 ``tokenizers`` library encodes each distinct piece; repeated ones come from a
 table. On prose that is several times faster than encoding whole texts.
 """
@@ -17,7 +17,11 @@ import numpy as np
 
 # The characters with the Unicode property White_Space.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Words part from the ASCII punctuation that follows them, where tokenizers part them too;
+# apostrophes stay, as contractions can be tokens.
+_LETTERS = "0-9A-Za-zÀ-ÖØ-öø-ɏ"
+_PUNCTUATION = r"!-&(-/:-@\[-`{-~"
+_PIECES = re.compile(f"[{_SPACE}]*+[{_LETTERS}]++(?=[{_PUNCTUATION}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Distinct pieces remembered before the table starts anew; bounds its memory.
 MAX_PIECES = 1_000_000

@@ -89,6 +89,7 @@ def test_pieces_have_the_ids_of_whole_texts(name):
     texts = [
         "a <|endoftext|>b", "  <|endoftext|>", "x<|startoftext|>  y", "", None, " \n\t ", "12 345\r\n\r\n  k",
         "Ünï 漢字  'S don't\x85x\u3000y \x1c z", "a\u200bb \ufeff e \u0301x", "  İ  lead  trail  ", "again " * 500,
+        "foo.'s bar-baz_x don't. A²! é́. x'll; (a)b[c] \"q\"'re 12.5% foo!! .. <|endoftext|>.",
     ]
     definition = read_tokenizer(name)
     library = Tokenizer.from_str(definition)
