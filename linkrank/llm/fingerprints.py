@@ -23,8 +23,8 @@ from linkrank.llm.words import mix
 
 K = 8
 SLOTS = 64
-#: Elements with the lowest hashes that take part, out of all of a text's.
-SAMPLE = 256
+#: Elements ranked at a time; bounds the scratch arrays, whatever a text's length.
+STRETCH = 4096
 
 _random = np.random.default_rng(8128)
 _FACTORS = _random.integers(0, 2**63, SLOTS, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -50,17 +50,31 @@ def _numbered_kmers(text: str) -> np.ndarray:
     return mix(kmers + number * _STEP)
 
 
+def _two_smallest(elements: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per slot, the places of the elements its hash function ranks first and second.
+
+    A single element is both.
+    """
+    rows = np.arange(SLOTS)
+    last = np.iinfo(np.uint64).max
+    lowest, places = np.full((SLOTS, 2), last), np.zeros((SLOTS, 2), np.int64)
+    for start in range(0, len(elements), STRETCH):
+        ranks = elements[start : start + STRETCH] * _FACTORS
+        ranks += _SHIFTS
+        for _ in range(min(2, ranks.shape[1])):
+            at = ranks.argmin(axis=1)
+            lowest = np.column_stack([lowest, ranks[rows, at]])
+            places = np.column_stack([places, start + at])
+            ranks[rows, at] = last
+        best = np.argsort(lowest, axis=1, kind="stable")[:, :2]
+        lowest, places = np.take_along_axis(lowest, best, 1), np.take_along_axis(places, best, 1)
+    return places[:, 0], places[:, 1]
+
+
 def fingerprint(text: str) -> np.ndarray:
     """``SLOTS`` 16-bit values."""
     elements = _numbered_kmers(text)
-    if len(elements) > SAMPLE:
-        elements = elements[np.sort(np.argpartition(elements, SAMPLE)[:SAMPLE])]
-    ranks = elements * _FACTORS + _SHIFTS
-    ranks ^= ranks >> np.uint64(29)
-    rows = np.arange(SLOTS)
-    one = ranks.argmin(axis=1)
-    ranks[rows, one] = np.iinfo(np.uint64).max
-    two = ranks.argmin(axis=1)
+    one, two = _two_smallest(elements)
     pair = mix(elements[np.minimum(one, two)] * _STEP + elements[np.maximum(one, two)])
     return (pair >> np.uint64(48)).astype(np.uint16)
 

@@ -198,6 +198,18 @@ def test_fingerprints_follow_edits(docs, nothing):
     assert fingerprints.compare_with_edits(nothing).count() == 0
 
 
+def test_fingerprints_of_long_texts_use_every_kmer(monkeypatch):
+    draw = random.Random(11)
+    texts = ["".join(draw.choices("abcdefgh ", k=10_000)) for _ in range(30)]
+    prints = [fingerprints.fingerprint(t) for t in texts]
+    for kept in (0.8, 0.5):
+        found = [fingerprints.likeness(p, fingerprints.fingerprint(t[: int(kept * len(t))])) for p, t in zip(prints, texts)]
+        # Both smallest elements of the longer text must lie in the part that is kept.
+        assert abs(sum(found) / len(found) - kept**2) < 0.05
+    monkeypatch.setattr(fingerprints, "STRETCH", 101)
+    assert all((fingerprints.fingerprint(t) == p).all() for t, p in zip(texts, prints))
+
+
 def test_toxicity_learns_marked_words(spark):
     draw = random.Random(5)
     words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
