@@ -223,6 +223,8 @@ def test_toxicity_learns_marked_words(spark):
     model = toxicity.train(table.where("doc_id < 400 or doc_id >= 600"))
     scored = toxicity.score(table.where("doc_id >= 400"), model).collect()
     assert all((r.score >= 0.7) == bool(r.toxic) for r in scored)
+    # However long, a text without any n-gram of the labelled ones gives no evidence.
+    assert model.score("".join(draw.choices("0123456789", k=300_000))) == model.score("")
     assert toxicity.score(table.limit(0), toxicity.train(table.limit(0))).count() == 0
 
 
