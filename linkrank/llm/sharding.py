@@ -2,7 +2,8 @@
 
 A sample of keys, drawn in proportion to size, gives quantile boundaries, and
 every record goes to the range its key falls in. Ranges that turn out overfull
-are subdivided. There are many more ranges than shards; they are dealt to the
+are subdivided. Neither parts records of one text, unless they overfill a range
+by themselves; such a text has ranges of its own. There are many more ranges than shards; they are dealt to the
 shards from the largest to the smallest, each to the emptiest shard, which
 evens out what single long documents do to a range.
 
@@ -21,12 +22,17 @@ from linkrank.llm.scratch import save
 #: Ranges per shard, and sampled keys per range.
 RANGES_PER_SHARD = 32
 SAMPLES_PER_RANGE = 16
+#: Bits of a key that tell records of one text apart.
+ID_BITS = (1 << 24) - 1
 
 
 def text_key(text: Column, doc_id: Column) -> Column:
     """Sort key that keeps equal texts together, and can still part them by ``doc_id``."""
-    low = (1 << 24) - 1
-    return F.xxhash64(text).bitwiseAND(F.lit(~low)).bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit(low)))
+    return _text_part(F.xxhash64(text)).bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit(ID_BITS)))
+
+
+def _text_part(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(~ID_BITS))
 
 
 def range_index(key: Column, bounds: list[int]) -> Column:
@@ -41,7 +47,7 @@ def range_index(key: Column, bounds: list[int]) -> Column:
 
 
 def splitters(records: DataFrame, ranges: int, total: int) -> list[int]:
-    """Key boundaries of ``ranges`` ranges of about equal bytes.
+    """Boundaries of ``ranges`` ranges of about equal bytes, none of them inside a text's keys.
 
     The sample has about ``ranges * SAMPLES_PER_RANGE`` keys whatever the table's
     size; a record is in it with a chance in proportion to its size.
@@ -49,7 +55,7 @@ def splitters(records: DataFrame, ranges: int, total: int) -> list[int]:
     uniform = F.shiftrightunsigned(F.xxhash64("key", F.lit("sample")), 11) / F.lit(float(1 << 53))
     chance = F.col("size") * F.lit(ranges * SAMPLES_PER_RANGE / max(total, 1))
     quantiles = [i / ranges for i in range(1, ranges)]
-    row = records.where(uniform < chance).agg(F.percentile_approx("key", quantiles, 10 * ranges)).first()
+    row = records.where(uniform < chance).agg(F.percentile_approx(_text_part(F.col("key")), quantiles, 10 * ranges)).first()
     return sorted(set(row[0] or []))
 
 
@@ -65,7 +71,7 @@ def _deal(pieces: list, shards: int) -> list[tuple[int, int, int, int]]:
 
 
 def assign_shards(records: DataFrame, shards: int) -> DataFrame:
-    """Add ``shard`` and ``slot`` to records with ``doc_id``, ``size`` and a long ``key``.
+    """Add ``shard`` and ``slot`` to records with ``doc_id``, ``size`` and a ``key`` as of ``text_key``.
 
     Slots count a shard's records from 0 without gaps. Columns of these names
     are replaced. Records that agree in key and id share a range; their order
@@ -74,15 +80,23 @@ def assign_shards(records: DataFrame, shards: int) -> DataFrame:
     spark = records.sparkSession
     ranges = shards * RANGES_PER_SHARD
     total, rows = records.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    ranged = records.withColumn("range", range_index(F.col("key"), splitters(records, ranges, total)))
     measures = [F.sum("size").alias("size"), F.count("*").alias("rows")]
     # A range of tiny records can hold few bytes and yet a large share of the rows.
     fair = [max(1, -(-total // ranges)), max(1, -(-rows // ranges))]
-    parts = [1] * ranges
+    text = _text_part(F.col("key"))
+    overfull = (F.col("size") > 2 * fair[0]) | (F.col("rows") > 2 * fair[1])
+    # Fewer than there are ranges, as each has more than two ranges' bytes or rows.
+    large = [row[0] for row in records.groupBy(text.alias("of")).agg(*measures).where(overfull).collect()]
+    own = spark.createDataFrame([(of, ranges + i) for i, of in enumerate(sorted(large))], "of long, own int")
+    usual = range_index(text, splitters(records, ranges, total))
+    ranged = records.join(F.broadcast(own), text == F.col("of"), "left")
+    ranged = ranged.withColumn("range", F.coalesce("own", usual)).drop("of", "own")
+    parts = [1] * (ranges + len(large))
     for found in ranged.groupBy("range").agg(*measures).collect():
         load = max(found["size"] / fair[0], found["rows"] / fair[1])
         parts[found["range"]] = round(load) if load > 2 else 1
-    part = F.pmod(F.xxhash64("key", F.lit("part")), F.get(F.lit(parts), F.col("range")))
+    together = F.when(F.col("range") < ranges, text).otherwise(F.col("key"))
+    part = F.pmod(F.xxhash64(together, F.lit("part")), F.get(F.lit(parts), F.col("range")))
     pieces = save(ranged.withColumn("part", part.cast("int")), "pieces")
     dealt = _deal(pieces.groupBy("range", "part").agg(*measures).collect(), shards)
     # At most three pieces per range on average, so the table is safe to broadcast.

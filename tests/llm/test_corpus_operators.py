@@ -71,6 +71,16 @@ def test_shards_are_even_and_gapless(docs, nothing):
     assert sharding.assign_shards(empty, 4).count() == 0
 
 
+def test_shards_keep_equal_texts_together(spark):
+    texts = [f"text {i % 1000}" for i in range(2000)] + ["one large group"] * 600
+    table = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, size long")
+    shards = {}
+    for row in sharding.assign_shards(table.withColumn("key", sharding.text_key(F.col("text"), F.col("doc_id"))), 4).collect():
+        shards.setdefault(row.text, set()).add(row.shard)
+    assert len(shards.pop("one large group")) == 4
+    assert all(len(found) == 1 for found in shards.values())
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     big = "<p>WARC/1.1\r\n\r\nWARC-Type: response</p>" * 9
     pages = [(4, "http://a.example/ b", big), (2, None, big), (3, "u", "ab"), (1, "u", "ab"), (5, "u", None), (2, None, big)]
