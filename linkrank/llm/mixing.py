@@ -63,9 +63,11 @@ def repetition_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     ``pick``, up to ``cut``. The running total first runs over 4,096 ranges of
     ``pick``, then inside one of them, so no task sorts a whole source.
     """
-    whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
+    # Rounded first: half a word less than a whole repetition is one, not an extra sample.
+    words = F.round("target").cast("long")
+    whole = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size")))
     plan = targets.withColumn("whole", F.coalesce(whole, F.lit(0)).cast("long")).withColumn(
-        "extra", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")
+        "extra", (words - F.col("whole") * F.col("source_size")).cast("long")
     )
     bucket = F.shiftright("pick", 52)
     extra = plan.select(F.col("source").alias("of"), "extra")

@@ -59,6 +59,13 @@ def test_mix_reaches_its_targets(docs, nothing):
     assert mixing.mix(nothing, [1.0]).count() == 0
 
 
+def test_mix_rounds_up_to_a_whole_repetition(spark):
+    rows = [(0, "a " * 101, "a"), (1, "b " * 60, "b"), (2, "b " * 40, "b")]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [3, 1])
+    # Source a is full at 202 words, which leaves 99.5 to b.
+    assert Counter(w for r in mixed.collect() for w in _words(r.text)) == {"a": 202, "b": 100}
+
+
 def test_shards_are_even_and_gapless(docs, nothing):
     key = sharding.text_key(F.col("text"), F.col("doc_id"))
     sized = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 8).withColumn("key", key)
