@@ -1,19 +1,19 @@
 """Find phrases whose words belong together, from counts over all texts.
 
-A phrase cannot be frequent unless its parts are, so the texts are counted in three passes:
-words, then pairs of frequent words, then longer phrases of frequent pairs. Each task counts
-in a :class:`~linkrank.llm.phrase_trie.PhraseTrie`; its runs are added up by Spark, which
-shares them out by the first words of the phrase. Between the passes goes a sieve of fixed
-size. It may let a rare phrase through, which is then counted in vain, but never stops a
-frequent one.
-
-Words are 64-bit hashes of their language and letters until the end.
+A phrase cannot be frequent unless its parts are, so the texts are counted once for each
+length, and a phrase only if both its first and its last words, one fewer, are frequent. Each
+task counts in a :class:`~linkrank.llm.phrase_trie.PhraseTrie`, and Spark adds up its runs.
+Between the passes goes a sieve of fixed size. It may let a rare phrase through, which is then
+counted in vain, but never stops a frequent one.
+
+Words and phrases are 64-bit hashes, words of different languages apart. A phrase is the id of
+all its words but the last, and the last word, so long ones take no more room. Only the words
+of the result are looked up in the texts, at the end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,6 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 BLANKS = b" \t"
 #: Bits of the sieve: 8 MB a task.
 SIEVE_BITS = 26
-#: Words that decide which task adds up a phrase.
-PREFIX = 3
 
 _ENDS = np.zeros(256, dtype=bool)
 _ENDS[list(PIECE_ENDS)] = True
@@ -56,7 +54,7 @@ def _slices(data: bytes) -> Iterator[bytes]:
 class _Words:
     """The words of some texts in order: ``ids``, and whether the next one is in the same ``piece``."""
 
-    def __init__(self, texts: list[bytes], languages: list[int]) -> None:
+    def __init__(self, texts: list[bytes], languages: list[np.uint64]) -> None:
         self.joined = b"\n".join(texts)
         data = np.frombuffer(self.joined, dtype=np.uint8)
         inside = np.zeros(len(data) + 2, dtype=np.int8)
@@ -68,35 +66,26 @@ class _Words:
         np.cumsum(_LETTERS[data] * up[:-1], out=total[1:])
         letters = (total[self.ends] - total[self.starts]) * down[self.starts]
         first = np.cumsum([0] + [len(t) + 1 for t in texts[:-1]])
-        self.text = np.searchsorted(first, self.starts, side="right") - 1
-        language = np.array(languages, dtype=np.uint64)[self.text]
-        self.ids = np.maximum(mix(mix(letters + (self.ends - self.starts).astype(np.uint64)) ^ language), np.uint64(1))
+        self.languages = np.array(languages, dtype=np.uint64)[np.searchsorted(first, self.starts, side="right") - 1]
+        self.ids = mix(mix(letters + (self.ends - self.starts).astype(np.uint64)) ^ self.languages)
         piece = np.cumsum(_ENDS[data])[self.starts]
         self.together = piece[1:] == piece[:-1]
 
 
-def _language_id(name: str) -> int:
-    return int.from_bytes(blake2b(name.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
-
-
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, list[str]]]:
-    """Words of about ``CHUNK_BYTES`` of text at a time, and each text's language."""
-    texts, names, size, known = [], [], 0, {}
-
-    def done() -> tuple[_Words, list[str]]:
-        return _Words(texts, [known.setdefault(n, _language_id(n)) for n in names]), names
-
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[_Words]:
+    """Words of about ``CHUNK_BYTES`` of text at a time, from batches of language id and text."""
+    texts, languages, size = [], [], 0
     for batch in batches:
-        for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        for language, text in zip(batch.column(0).to_numpy().view(np.uint64), batch.column(1)):
             for part in _slices((text.as_py() or "").encode("utf-8", "surrogatepass")):
                 if texts and size + len(part) > CHUNK_BYTES:
-                    yield done()
-                    texts, names, size = [], [], 0
+                    yield _Words(texts, languages)
+                    texts, languages, size = [], [], 0
                 texts.append(part)
-                names.append(name)
+                languages.append(language)
                 size += len(part) + 1
     if texts:
-        yield done()
+        yield _Words(texts, languages)
 
 
 def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -104,128 +93,98 @@ def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (sieve[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _sieve(phrases: DataFrame, width: int) -> np.ndarray:
-    """One bit set for each phrase; at most ``2 ** SIEVE_BITS`` bits reach the driver."""
+def _phrase_id(prefix: pa.Array, word: pa.Array) -> pa.Array:
+    return pa.array(phrase_hash(np.column_stack([c.to_numpy().view(np.uint64) for c in (prefix, word)])).view(np.int64))
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.column_stack([batch.column(i).to_numpy().view(np.uint64) for i in range(width)])
-            slot = (phrase_hash(words) if width > 1 else words[:, 0]) & np.uint64((1 << SIEVE_BITS) - 1)
-            bit = np.uint64(1) << (slot & np.uint64(63))
-            yield pa.RecordBatch.from_pydict({"cell": (slot >> np.uint64(6)).view(np.int64), "bits": bit.view(np.int64)})
 
-    cells = (
-        phrases.select(*_columns(width)).mapInArrow(slots, "cell long, bits long")
-        .groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
-    )
+def _sieve(phrases: DataFrame) -> np.ndarray:
+    """One bit set for each phrase ``id``; at most ``2 ** SIEVE_BITS`` bits reach the driver."""
+    slot = F.col("id").bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    cells = phrases.groupBy(F.shiftright(slot, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(1 << (SIEVE_BITS - 6), dtype=np.uint64)
     out[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(np.uint64)
     return out
 
 
-def _columns(width: int) -> list[str]:
-    return [f"w{i}" for i in range(1, width + 1)]
-
-
-def _batches(runs: Iterator[Run], extra: tuple[str, ...] = ()) -> Iterator[pa.RecordBatch]:
-    for words, counts in runs:
-        columns = {name: np.ascontiguousarray(c).view(np.int64) for name, c in zip(_columns(words.shape[1]), words.T)}
-        yield pa.RecordBatch.from_pydict(columns | {"n": counts} | {name: pa.nulls(len(counts), pa.string()) for name in extra})
-
-
-def _counted(docs: DataFrame, width: int, count, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Run ``count`` over the texts and add up its runs, each prefix of a phrase in one task."""
-    names = _columns(width)
-    schema = ", ".join([*(f"{c} long" for c in names), "n long", *(f"{c} string" for c in extra)])
-    runs = docs.select("lang", "text").mapInArrow(count, schema)
-    return runs.repartition(*names[:PREFIX], *extra).groupBy(*names, *extra).agg(F.sum("n").alias("n"))
+def _at(words: _Words, length: int, sieve: np.ndarray | None) -> np.ndarray:
+    """Prefix and last word of every phrase of ``length`` words that may be frequent.
 
+    The prefix of a single word is its language.
+    """
+    if sieve is None:
+        return np.column_stack([words.languages, words.ids])
+    prefix, whole = words.ids, np.ones(len(words.ids), dtype=bool)
+    for size in range(1, length - 1):
+        prefix = phrase_hash(np.column_stack([prefix[:-1], words.ids[size:]]))
+        whole = whole[:-1] & words.together[size - 1 :]
+    common = whole & _passes(sieve, prefix)
+    start = np.flatnonzero(common[:-1] & common[1:] & words.together[length - 2 :])
+    return np.column_stack([prefix[start], words.ids[start + length - 1]])
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    trie = PhraseTrie()
-    for words, _ in _read(batches):
-        yield from _batches(trie.add(words.ids[:, None]))
-    yield from _batches(trie.rest())
 
+def _counter(length: int, sieve: np.ndarray | None):
+    """Count the phrases of ``length`` words in a task."""
 
-def _count_pairs(sieve: np.ndarray):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
-        for words, _ in _read(batches):
-            common = _passes(sieve, words.ids)
-            at = np.flatnonzero(words.together & common[1:] & common[:-1])
-            yield from _batches(trie.add(np.column_stack([words.ids[at], words.ids[at + 1]])))
-        yield from _batches(trie.rest())
+        for words in _read(batches):
+            if len(words.ids) >= length:
+                yield from map(_batch, trie.add(_at(words, length, sieve)))
+        yield from map(_batch, trie.rest())
 
     return count
 
 
-def _count_longer(sieve: np.ndarray, width: int):
-    """Phrases of three and more words; also the spelling of their words, and all words per language."""
-    extra = ("lang", "spelling")
+def _batch(run: Run) -> pa.RecordBatch:
+    prefix, word = (np.ascontiguousarray(c).view(np.int64) for c in run[0].T)
+    return pa.RecordBatch.from_pydict({"prefix": prefix, "word": word, "n": run[1]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, totals, spelled = PhraseTrie(), {}, np.zeros(0, dtype=np.uint64)
-        for words, names in _read(batches):
-            for name, n in zip(names, np.bincount(words.text, minlength=len(names)).tolist()):
-                totals[name] = totals.get(name, 0) + n
-            at = np.flatnonzero(words.together)
-            at = at[_passes(sieve, phrase_hash(np.column_stack([words.ids[at], words.ids[at + 1]])))]
-            ids, first = np.unique(words.ids[np.concatenate([at, at + 1])], return_index=True)
-            first = np.concatenate([at, at + 1])[first]
-            new = ~np.isin(ids, spelled, assume_unique=True)
-            spelled = np.concatenate([spelled, ids[new]])
-            yield _spellings(words, names, ids[new], first[new], width)
-            pair = np.zeros(len(words.ids) + width, dtype=bool)
-            pair[at] = True
-            for length in range(3, width + 1):
-                at = at[pair[at + length - 2]]
-                phrase = np.zeros((len(at), width), dtype=np.uint64)
-                for i in range(length):
-                    phrase[:, i] = words.ids[at + i]
-                yield from _batches(trie.add(phrase), extra)
-        yield from _batches(trie.rest(), extra)
-        none = np.zeros(len(totals), dtype=np.int64)
-        yield pa.RecordBatch.from_pydict(
-            {c: none for c in _columns(width)}
-            | {"n": np.array(list(totals.values()), dtype=np.int64), "lang": pa.array(list(totals), pa.string()),
-               "spelling": pa.nulls(len(totals), pa.string())}
-        )
-
-    return count
-
-
-def _spellings(words: _Words, names: list[str], ids: np.ndarray, at: np.ndarray, width: int) -> pa.RecordBatch:
-    letters = [words.joined[s:e].lower().decode("utf-8", "replace") for s, e in zip(words.starts[at], words.ends[at])]
-    none = np.zeros(len(ids), dtype=np.int64)
-    return pa.RecordBatch.from_pydict(
-        {"w1": ids.view(np.int64)} | {c: none for c in _columns(width)[1:]}
-        | {"n": none, "lang": pa.array([names[t] for t in words.text[at]], pa.string()), "spelling": pa.array(letters, pa.string())}
-    )
-
-
-def _as_phrase(table: DataFrame, width: int) -> DataFrame:
-    words = F.filter(F.array(*_columns(width)), lambda w: w != 0)
-    return table.select(words.alias("words"), F.col("n").alias("f"))
 
-
-def phrase_counts(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Exact counts over all texts of ``docs`` (``lang``, ``text``; no null language).
+def phrase_counts(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
+    """Exact counts over all texts of ``docs`` (``language``: a long, ``text``).
 
     Returns the phrases of up to ``longest`` words that occur ``least`` times or more
-    (``words``: an array of ids, ``f``), the spelling of their words (``word``, ``lang``,
-    ``spelling``) and the number of words in each language (``lang``, ``n``).
+    (``language``, ``words``: an array of ids, ``f``) and the number of words in each
+    language (``language``, ``n``).
     """
-    width = max(3, longest)
-    words = save(_counted(docs, 1, _count_words).where(F.col("n") >= least), "frequent-words")
-    pairs = save(_counted(docs, 2, _count_pairs(_sieve(words, 1))).where(F.col("n") >= least), "frequent-pairs")
-    longer = _counted(docs, width, _count_longer(_sieve(pairs, 2), width), ("lang", "spelling"))
-    longer = save(longer.where((F.col("n") >= least) | F.col("lang").isNotNull()), "frequent-phrases")
-    spellings = longer.where("spelling is not null").select(F.col("w1").alias("word"), "lang", "spelling")
-    totals = longer.where("lang is not null and spelling is null").select("lang", "n")
-    phrases = _as_phrase(words, 1).unionByName(_as_phrase(pairs, 2))
-    phrases = phrases.unionByName(_as_phrase(longer.where("lang is null"), width))
-    return phrases.where(F.size("words") <= longest), spellings, totals
+    levels, sieve, totals = [], None, None
+    for length in range(1, longest + 1):
+        runs = docs.select("language", "text").mapInArrow(_counter(length, sieve), "prefix long, word long, n long")
+        found = runs.groupBy("prefix", "word").agg(F.sum("n").alias("f"))
+        if length == 1:
+            found = save(found, "words")
+            totals = found.groupBy(F.col("prefix").alias("language")).agg(F.sum("f").alias("n"))
+            found = found.select("f", F.col("prefix").alias("language"), F.col("word").alias("id"), F.array("word").alias("words"))
+        else:
+            start = levels[-1].select("language", F.col("id").alias("prefix"), F.col("words").alias("start"))
+            found = save(found.where(F.col("f") >= least), "phrases").join(start, "prefix")
+            phrase_id = F.arrow_udf(_phrase_id, "long")("prefix", "word")
+            found = found.select("f", "language", phrase_id.alias("id"), F.concat("start", F.array("word")).alias("words"))
+        levels.append(save(found.where(F.col("f") >= least), "frequent"))
+        if length < longest:
+            sieve = _sieve(levels[-1])
+    phrases = levels[0]
+    for level in levels[1:]:
+        phrases = phrases.unionByName(level)
+    return phrases.drop("id"), totals
+
+
+def spellings(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and ``spelling`` of words, found in the texts they were counted in."""
+    sieve = _sieve(ids)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = np.zeros(0, dtype=np.uint64)
+        for words in _read(batches):
+            at = np.flatnonzero(_passes(sieve, words.ids))
+            found, first = np.unique(words.ids[at], return_index=True)
+            new = ~np.isin(found, known, assume_unique=True)
+            known, at = np.concatenate([known, found[new]]), at[first[new]]
+            letters = [words.joined[s:e].lower().decode("utf-8", "replace") for s, e in zip(words.starts[at], words.ends[at])]
+            yield pa.RecordBatch.from_pydict({"id": found[new].view(np.int64), "spelling": pa.array(letters, pa.string())})
+
+    return docs.select("language", "text").mapInArrow(spell, "id long, spelling string").distinct().join(ids, "id", "left_semi")
 
 
 def _part(start: Column | int, length: Column | int) -> Column:
@@ -235,7 +194,7 @@ def _part(start: Column | int, length: Column | int) -> Column:
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, percent: int = 100) -> DataFrame:
     """The ``top`` phrases of each language whose words occur together more than by chance.
 
-    A phrase of 2 to ``longest`` words that occurs ``a >= least`` times is cut after each
+    A phrase of 2 to ``longest`` words (2 at least) that occurs ``a >= least`` times is cut after each
     of its words; with ``l`` and ``r`` occurrences of the two parts and ``n`` words in the
     language, a cut scores ``floor(1000 * a * n / (l * r))``. The lowest cut counts, the
     earliest of equal ones. Phrases that lie inside a longer one with at least ``percent``
@@ -245,8 +204,9 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     ignored, and repeated rows count as often as they occur. Returns ``lang``, ``rank``,
     ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``; ties go by ``a``, then by phrase.
     """
-    docs = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    phrases, spellings, totals = phrase_counts(docs, least, longest)
+    lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
+    docs = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), "text")
+    phrases, totals = phrase_counts(docs, least, longest)
     found = phrases.where(F.size("words") > 1).withColumnRenamed("f", "a")
 
     size = F.size("words")
@@ -255,24 +215,27 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     inner = inner.select(_part(F.col("start"), F.col("length")).alias("words"), "a").groupBy("words").agg(F.max("a").alias("longer"))
     kept = found.join(inner, "words", "left").where(F.coalesce(F.col("longer") * 100 < F.col("a") * percent, F.lit(True))).drop("longer")
 
-    spelled = (
-        kept.select("words", F.posexplode("words").alias("at", "word")).join(spellings, "word")
-        .groupBy("words").agg(F.min("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "spelling"))).alias("parts"))
-        .select("words", "lang", F.array_join(F.col("parts.spelling"), " ").alias("phrase"))
-    )
     cuts = kept.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
-    cuts = cuts.select("words", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, size - F.col("k")).alias("right"))
+    cuts = cuts.select("*", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, size - F.col("k")).alias("right"))
     cuts = cuts.join(phrases.select(F.col("words").alias("left"), F.col("f").alias("l")), "left")
-    cuts = cuts.join(phrases.select(F.col("words").alias("right"), F.col("f").alias("r")), "right")
+    cuts = cuts.join(phrases.select(F.col("words").alias("right"), F.col("f").alias("r")), "right").join(totals, "language")
     exact = {c: F.col(c).cast("decimal(18,0)") for c in ("a", "n", "l", "r")}
     score = F.call_function("div", F.lit(1000).cast("decimal(4,0)") * exact["a"] * exact["n"], exact["l"] * exact["r"])
-    lowest = (
-        cuts.join(spelled, "words").join(totals, "lang").withColumn("score", score)
-        .groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    scored = cuts.groupBy("language", "words", "a", "n").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+
+    # Ties are settled by spelling, so every phrase tied with the last one is spelled out.
+    order = Window.partitionBy("language").orderBy(F.desc("cut.score"), F.desc("a"))
+    best = save(scored.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= top).drop("rank"), "best")
+    spelled = spellings(docs, best.select(F.explode("words").alias("id")).distinct())
+    texts = (
+        best.select("words", F.posexplode("words").alias("at", "id")).join(spelled, "id")
+        .groupBy("words").agg(F.sort_array(F.collect_list(F.struct("at", "spelling"))).alias("parts"))
+        .select("words", F.array_join(F.col("parts.spelling"), " ").alias("phrase"))
     )
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
-        lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+        best.join(texts, "words").join(docs.select("lang", "language").distinct(), "language")
+        .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
         .withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
         .select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
     )
