@@ -23,6 +23,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, which the caller made itself, with everything in it."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, which the caller makes itself, when the application ends."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.deleteOnExit(hpath)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, hpath = _fs_and_path(spark, path)
