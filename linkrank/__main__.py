@@ -1,6 +1,6 @@
 """Command line: ``python -m linkrank rank|sort ...`` (or via ``spark-submit``).
 
-    python -m linkrank rank INPUT OUTPUT [--mode 1..5] [--iterations N]
+    python -m linkrank rank INPUT OUTPUT [--mode plain|partitioned|cached|grouped] [--iterations N]
     python -m linkrank rank INPUT OUTPUT --multigraph
     python -m linkrank sort INPUT OUTPUT [--keys cca2,timestamp]
 
@@ -25,10 +25,12 @@ def main(argv: list[str] | None = None) -> None:
     rank = sub.add_parser("rank", help="rank the nodes of edge-list files")
     rank.add_argument("input")
     rank.add_argument("output")
-    rank.add_argument("--mode", type=int, default=jobs.PLAIN, choices=range(1, 6))
+    rank.add_argument("--mode", default=jobs.PLAIN, choices=jobs.MODES)
     rank.add_argument("--iterations", type=int, default=DEFAULT_ITERATIONS)
     rank.add_argument("--partitions", type=int, default=None,
-                      help="input partitions for modes 2 and 3")
+                      help="input partitions of the partitioned and cached modes")
+    rank.add_argument("--edge-partitions", type=int, default=None,
+                      help="partitions of the arranged graph; by default sized by its edges")
     rank.add_argument("--multigraph", action="store_true",
                       help="let every repeated edge line carry rank")
 
@@ -37,6 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     sort.add_argument("output")
     sort.add_argument("--keys", default=",".join(jobs.EXPORT_SORT_KEYS))
 
+    sort.add_argument("--single-line", action="store_true",
+                      help="no value holds a line break: split large files among tasks")
+
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"linkrank-{args.command}")
     try:
@@ -44,10 +49,11 @@ def main(argv: list[str] | None = None) -> None:
             jobs.rank_job_mode(
                 spark, args.mode, args.input, args.output,
                 iterations=args.iterations, input_partitions=args.partitions,
-                multigraph=args.multigraph,
+                multigraph=args.multigraph, edge_partitions=args.edge_partitions,
             )
         else:
-            jobs.export_sort_job(spark, args.input, args.output, keys=args.keys.split(","))
+            jobs.export_sort_job(spark, args.input, args.output, keys=args.keys.split(","),
+                                 multi_line=not args.single_line)
     finally:
         spark.stop()
 

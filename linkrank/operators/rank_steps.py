@@ -36,13 +36,29 @@ def join_degree_ranks(degrees: DataFrame, ranks: DataFrame) -> DataFrame:
     return degrees.join(ranks.withColumnRenamed("node", "src"), "src")
 
 
-def join_edge_params(edges: DataFrame, params: DataFrame) -> DataFrame:
-    """Attach the source's degree and rank to every edge row.
+def _join_on_source(edges: DataFrame, params: DataFrame, degree: str) -> DataFrame:
+    """Attach ``params``, one row per source, to its edges, with hub sources split among tasks.
 
-    ``params`` is node-sized and joined on the source; a hub source's edges
-    are spread by AQE's skew-join split of the edge side.
+    A source whose ``degree`` exceeds a fair partition share of the edges is a hub. There are
+    fewer hubs than partitions, so their table is safe to broadcast. It tells into how many
+    parts each hub's edges are dealt, and the hub's row is repeated for each part.
     """
-    return edges.select("src", "dst").join(params, "src")
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.ceil(params.select(F.sum(degree)).scalar() / F.lit(partitions))
+    parts = F.ceil(F.col(degree) / share).cast("int")
+    hubs = params.where(F.col(degree) > share).select("src", parts.alias("_parts"))
+    dealt = edges.select("src", "dst").join(F.broadcast(hubs), "src", "left")
+    part = F.pmod(F.xxhash64("dst"), F.coalesce(F.col("_parts"), F.lit(1)))
+    repeated = params.select("*", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)).alias("_part"))
+    return (
+        dealt.select("src", "dst", part.alias("_part"))
+        .join(repeated.withColumn("_part", F.col("_part").cast("long")), ["src", "_part"]).drop("_part")
+    )
+
+
+def join_edge_params(edges: DataFrame, params: DataFrame) -> DataFrame:
+    """Attach the source's ``out_degree`` and rank to every edge row; hubs are split."""
+    return _join_on_source(edges, params, "out_degree")
 
 
 def contrib_explode(adjacency_ranks: DataFrame) -> DataFrame:
@@ -63,12 +79,11 @@ def contrib_split(distinct: DataFrame, ranks: DataFrame) -> DataFrame:
 
     The same rows as :func:`contrib_explode`, built without neighbour
     arrays: the degree is a partial aggregate per source, and the edges meet
-    the node-sized ``(src, deg, rank)`` table in one join, which AQE splits
-    if a hub source makes one partition much larger than the rest.
+    the node-sized ``(src, deg, rank)`` table in one join that splits hub sources.
     """
     degrees = distinct.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     params = degrees.join(ranks.withColumnRenamed("node", "src"), "src")
-    return distinct.select("src", "dst").join(params, "src").select(
+    return _join_on_source(distinct, params, "_deg").select(
         "src",
         F.col("dst").alias("node"),
         (F.col("rank") / F.col("_deg")).alias("contribution"),

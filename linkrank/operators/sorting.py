@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bits of monotonically_increasing_id() that hold the row number in a partition.
@@ -72,28 +72,19 @@ def pin(df: DataFrame) -> DataFrame:
 def with_positions(pinned: DataFrame, name: str = "pos") -> DataFrame:
     """Add the 1-based position of every row in the table's physical order.
 
-    Only one count per partition reaches the driver; each row's position is
-    its partition's offset plus its index inside the partition.  ``pinned``
-    must come from :func:`pin` (or another source whose partitions are
+    Each row's position is the number of rows in the partitions before its own, plus its
+    index there; the table of these numbers has one row per partition and is broadcast.
+    ``pinned`` must come from :func:`pin` (or another source whose partitions are
     stable), e.g. ``with_positions(pin(sort_rows(df, keys)))``.
     """
-    spark = pinned.sparkSession
-    pid = F.spark_partition_id()
-    sizes = dict(
-        pinned.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    # Empty partitions have no rows to place, so the highest non-empty one
-    # bounds the offsets needed.
-    parts = max(sizes, default=-1) + 1
-    offsets = [0] + list(accumulate(sizes.get(i, 0) for i in range(parts)))[:-1]
-    return _positioned(spark, pinned, offsets, name)
-
-
-def _positioned(spark: SparkSession, df: DataFrame, offsets: list[int], name: str) -> DataFrame:
-    pid = F.spark_partition_id()
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0)]), pid + 1)
-    index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _ROW_BITS)
-    return df.withColumn(name, offset + index + F.lit(1))
+    part, index = F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_index")
+    rows = pinned.select("*", part, index)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pinned.select(part).groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    in_part = F.col("_index") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
+    placed = rows.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + in_part + F.lit(1))
+    return placed.drop("_part", "_index", "_start")
 
 
 def top_k(df: DataFrame, keys: Sequence[str], k: int = 20, name: str = "pos") -> DataFrame:

@@ -445,12 +445,8 @@ def rank_iteration_trace(
 ) -> DataFrame:
     """Per iteration 0..n of the web ranking: count, sum, max, largest change."""
     raw = lines(spark, tables_dir)
-    graph = prepare_graph(E.edges_from_lines(raw), cache=True)
-    try:
-        trace = reports.iteration_trace(graph, iterations).checkpoint(eager=True)
-    finally:
-        graph.release()
-    return trace
+    with prepare_graph(E.edges_from_lines(raw), cache=True) as graph:
+        return reports.iteration_trace(graph, iterations).checkpoint(eager=True)
 
 
 RANK_ITERATION_TRACE_SQL = _ranks_sql(
@@ -473,12 +469,8 @@ def rank_convergence(
 ) -> DataFrame:
     """Per iteration of the web ranking: L1 change and nodes dropped or appeared."""
     raw = lines(spark, tables_dir)
-    graph = prepare_graph(E.edges_from_lines(raw), cache=True)
-    try:
-        report = reports.convergence(graph, iterations).checkpoint(eager=True)
-    finally:
-        graph.release()
-    return report
+    with prepare_graph(E.edges_from_lines(raw), cache=True) as graph:
+        return reports.convergence(graph, iterations).checkpoint(eager=True)
 
 
 RANK_CONVERGENCE_SQL = _ranks_sql(

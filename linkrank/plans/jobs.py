@@ -30,12 +30,7 @@ EXPORT_SORT_KEYS = ("cca2", "timestamp")
 PREVIEW_ROWS = 20
 
 # Run modes of the rank job (see :func:`rank_job_mode`).
-PLAIN, PARTITIONED, CACHED, WORKER_LOSS_DRILL, GROUPED_DEDUP = 1, 2, 3, 4, 5
-
-# Input partition presets of the general entry point: a single ``.txt`` edge
-# file is spread over 15 partitions, anything else (an article folder) over 225.
-TXT_INPUT_PARTITIONS = 15
-FOLDER_INPUT_PARTITIONS = 225
+PLAIN, PARTITIONED, CACHED, GROUPED_DEDUP = MODES = ("plain", "partitioned", "cached", "grouped")
 
 
 def rank_job(
@@ -46,6 +41,7 @@ def rank_job(
     iterations: int = DEFAULT_ITERATIONS,
     multigraph: bool = False,
     input_partitions: int | None = None,
+    edge_partitions: int | None = None,
     cache: bool = True,
     grouped_dedup: bool = False,
     state_dir: str | None = None,
@@ -59,8 +55,9 @@ def rank_job(
     with a ``node,rank`` header to ``output_path``, replacing what it held.
     Returns the written ranks read back (``rank`` as double).
 
-    ``input_partitions`` spreads the raw lines before parsing; ``cache`` holds
-    the arranged graph in memory for all iterations and releases it only after
+    ``input_partitions`` spreads the raw lines before parsing; ``edge_partitions``
+    overrides the number of partitions of the arranged graph, which otherwise
+    follows from the number of edges; ``cache`` holds the arranged graph in memory for all iterations and releases it only after
     the output is written; ``grouped_dedup`` removes repeated targets within
     each source's group; ``state_dir`` saves every iteration and resumes from
     the last saved one; ``checkpoint_every`` cuts the lineage periodically.
@@ -74,9 +71,10 @@ def rank_job(
         edges_from_lines(lines),
         multigraph=multigraph,
         grouped_dedup=grouped_dedup,
+        partitions=edge_partitions,
         cache=cache,
     )
-    try:
+    with graph:
         ranks = iterate(
             graph,
             iterations,
@@ -85,19 +83,12 @@ def rank_job(
             on_iteration=on_iteration,
         )
         write_rank_csv(ranks, output_path)
-    finally:
-        graph.release()
     return read_rank_csv(spark, output_path)
 
 
-def default_input_partitions(input_path: str) -> int:
-    """The general entry point's preset: 15 for a ``.txt`` file, else 225."""
-    return TXT_INPUT_PARTITIONS if str(input_path).endswith(".txt") else FOLDER_INPUT_PARTITIONS
-
-
 def rank_job_mode(
     spark: SparkSession,
-    mode: int,
+    mode: str,
     input_path: str,
     output_path: str,
     *,
@@ -107,23 +98,19 @@ def rank_job_mode(
 ) -> DataFrame:
     """The rank job by run mode, as the command-line entry point offers it.
 
-    1: plain.  2: input spread over ``input_partitions`` (preset by
-    :func:`default_input_partitions`).  3: spread and the graph held in
-    memory.  4: plain, for a drill in which a worker is removed mid-run; the
-    job relies on lineage and reliable checkpoints to finish.  5: repeated
-    targets removed within each source's group.  Every mode gives the same
-    ranks.
+    ``plain``; ``partitioned``: the input lines spread over ``input_partitions`` first;
+    ``cached``: spread likewise, and the graph held in memory; ``grouped``: repeated
+    targets removed within each source's group.  Without ``input_partitions`` the lines
+    stay as they are read.  Every mode gives the same ranks.
     """
-    spread = input_partitions or default_input_partitions(input_path)
     settings = {
         PLAIN: {"cache": False},
-        PARTITIONED: {"cache": False, "input_partitions": spread},
-        CACHED: {"cache": True, "input_partitions": spread},
-        WORKER_LOSS_DRILL: {"cache": False},
+        PARTITIONED: {"cache": False, "input_partitions": input_partitions},
+        CACHED: {"cache": True, "input_partitions": input_partitions},
         GROUPED_DEDUP: {"cache": False, "grouped_dedup": True},
     }
     if mode not in settings:
-        raise ValueError(f"unknown mode {mode}; expected one of {sorted(settings)}")
+        raise ValueError(f"unknown mode {mode}; expected one of {', '.join(MODES)}")
     return rank_job(
         spark, input_path, output_path, iterations=iterations, **{**settings[mode], **options}
     )
@@ -135,14 +122,14 @@ def legacy_rank_job(
     output_path: str,
     *,
     iterations: int = DEFAULT_ITERATIONS,
-    edge_partitions: int | None = None,
+    input_partitions: int | None = None,
     cache: bool = False,
     **options,
 ) -> DataFrame:
     """The older rank job: every repeated edge line carries its own share.
 
-    ``edge_partitions`` spreads the input lines before parsing (the older
-    job's edge partition count); ``cache`` holds edges and degrees in memory.
+    ``input_partitions`` spreads the input lines before parsing; ``cache`` holds
+    edges and degrees in memory.
     """
     return rank_job(
         spark,
@@ -150,7 +137,7 @@ def legacy_rank_job(
         output_path,
         iterations=iterations,
         multigraph=True,
-        input_partitions=edge_partitions,
+        input_partitions=input_partitions,
         cache=cache,
         **options,
     )
@@ -162,6 +149,7 @@ def export_sort_job(
     output_path: str,
     keys: Sequence[str] = EXPORT_SORT_KEYS,
     preview_rows: int = PREVIEW_ROWS,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Sort a CSV export on ``keys`` as text, show the first rows, write CSV.
 
@@ -169,10 +157,13 @@ def export_sort_job(
     exists.  Writes headerless CSV part files numbered in sort order (the
     writer trims values' outer spaces).  Returns the sorted rows, unchanged,
     with ``pos``, their 1-based position.
+
+    Quoted values may hold line breaks, for which one task reads each file whole. Where
+    none do, ``multi_line=False`` lets Spark split large files among tasks.
     """
     if fs.exists(spark, output_path):
         raise FileExistsError(f"[PATH_ALREADY_EXISTS] output path {output_path} already exists")
-    table = read_csv_table(spark, input_path)
+    table = read_csv_table(spark, input_path, multi_line=multi_line)
     require_columns(table, keys)
     ordered = pin(sort_rows(table, keys))
     ordered.show(preview_rows)

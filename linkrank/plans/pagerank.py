@@ -17,21 +17,23 @@ Physical plan
 -------------
 The edge table is the large input and is arranged once:
 
-1. Hot sources are found: those holding more than
-   ``max(rows / partitions, min_split_rows)`` edge rows, counted on a seeded
-   sample of the input.  Fewer than ``partitions`` sources can be hot, so the
-   hot table has a proven size bound.
-2. Edges of ordinary sources are hash-partitioned on ``src`` (and optionally
-   persisted); edges of hot sources stay spread by their ``(src, dst)`` hash.
-3. A per-source table holds the degree and the hot flag, also partitioned on
-   ``src``.
-
-Each iteration then needs one shuffle.  The previous rank vector comes out of
-the contribution sum hash-partitioned on the node, exactly as the edges and
-the degree table are, so it meets both without an exchange.  Hot sources'
-shares (at most ``partitions`` rows) are broadcast to their spread-out edges.
-Contributions are summed with map-side partial aggregation, which also
-absorbs hot targets, and that sum is the iteration's only shuffle.
+1. The edges are held while they are counted per source. Their number sets the number of
+   partitions, so that partitions keep their size as the graph grows.
+2. Sources with more than a fair partition share of the edges are hot. Fewer than
+   ``partitions`` sources can be, so their table has a proven size bound.
+3. Edges of ordinary sources are hash-partitioned on ``src`` (and optionally persisted);
+   edges of hot sources stay spread by their ``(src, dst)`` hash.
+4. A per-source table holds the degree and the hot flag, also partitioned on ``src``.
+
+Each iteration then needs one shuffle. The previous rank vector comes out of the
+contribution sum hash-partitioned on the node, exactly as the edges and the degree table
+are, so it meets both without an exchange. Hot sources' shares (at most ``partitions`` rows)
+are broadcast to their spread-out edges. Contributions are summed with map-side partial
+aggregation, which also absorbs hot targets, and that sum is the iteration's only shuffle.
+
+Adaptive execution is off while a graph is in use: it may change the number of partitions of
+a vector, and a checkpoint made under it forgets how it is partitioned. Either would cost a
+second shuffle in the next step.
 """
 
 from __future__ import annotations
@@ -54,7 +56,12 @@ DEFAULT_ITERATIONS = 10
 # work a lost executor costs and the size of the plan Spark re-optimises.
 DEFAULT_CHECKPOINT_EVERY = 5
 
+# Distinct edges in a partition of the arranged graph: some 100 MB with names of usual length.
+EDGES_PER_PARTITION = 2_000_000
+
 _HOT_SCHEMA = "src string"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 _STATE_DIR = re.compile(r"^iteration=(\d+)$")
 
@@ -69,6 +76,9 @@ class RankGraph:
     partitions; ``None`` when no source is hot.
     ``sources``: ``src, deg, hot``, one row per node with an out-edge,
     hash-partitioned on ``src``.
+
+    Iterate in a ``with`` block: it keeps the session's shuffles at ``partitions``, so that
+    ranks stay where the edges are, and releases the graph at its end.
     """
 
     edges: DataFrame
@@ -77,6 +87,7 @@ class RankGraph:
     partitions: int
     hot_edges: DataFrame | None = None
     held: list[DataFrame] = field(default_factory=list)
+    _settings: dict[str, str] = field(default_factory=dict)
 
     def initial_ranks(self) -> DataFrame:
         """``R0``: rank 1.0 for every node with an out-edge."""
@@ -89,9 +100,15 @@ class RankGraph:
         self.held.clear()
 
     def __enter__(self) -> "RankGraph":
+        conf = self.edges.sparkSession.conf
+        for key, value in ((_SHUFFLE_PARTITIONS, str(self.partitions)), (_ADAPTIVE, "false")):
+            self._settings[key] = conf.get(key)
+            conf.set(key, value)
         return self
 
     def __exit__(self, *exc) -> None:
+        for key, value in self._settings.items():
+            self.edges.sparkSession.conf.set(key, value)
         self.release()
 
 
@@ -117,18 +134,14 @@ def prepare_graph(
     arranged tables are filled from that copy, so the input is read once.
     Sources with more than a fair partition share of the edges are hot.
 
-    ``partitions`` is the number of edge partitions; it defaults to
-    ``spark.sql.shuffle.partitions`` and is never set below it, so that the
-    per-iteration join can keep the edges where they are.
+    ``partitions`` is the number of edge partitions. By default there is one for every
+    :data:`EDGES_PER_PARTITION` edges, and at least ``spark.sql.shuffle.partitions``.
 
     ``cache`` persists the arranged edges and the source table; release them
     with :meth:`RankGraph.release` (or a ``with`` block) after the result has
     been written.  A graph with hot sources is always held, because each of
     its iterations is cut from the plan.
     """
-    spark = edges.sparkSession
-    shuffle_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n = max(partitions or shuffle_parts, shuffle_parts)
     pairs = edges.select("src", "dst")
     if grouped_dedup and not multigraph:
         staged = pairs
@@ -137,7 +150,7 @@ def prepare_graph(
     else:
         staged = pairs.distinct()
     staged = staged.persist(storage_level)
-    hot = _hot_sources(staged.select("src"), n)
+    n, hot = _hot_sources(staged.select("src"), partitions)
 
     if hot is None:
         cold_pairs, hot_pairs = staged, None
@@ -185,17 +198,18 @@ def prepare_graph(
     return graph
 
 
-def _hot_sources(sources: DataFrame, partitions: int) -> DataFrame | None:
-    """Sources holding more than a fair partition share of the edge rows.
+def _hot_sources(sources: DataFrame, partitions: int | None) -> tuple[int, DataFrame | None]:
+    """The number of partitions, and the sources holding more than a fair share of the edge rows.
 
     Fewer than ``partitions`` sources can exceed it, so the table brought to the
-    driver and broadcast has a proven size bound.  Returns ``None`` when no
-    source is hot.
+    driver and broadcast has a proven size bound.  It is ``None`` when no source is hot.
     """
+    spark = sources.sparkSession
     counts = sources.groupBy("src").agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows")).first()[0] or 0
-    hot_rows = counts.where(F.col("rows") > math.ceil(total / partitions)).select("src").collect()
-    return sources.sparkSession.createDataFrame(hot_rows, _HOT_SCHEMA) if hot_rows else None
+    n = partitions or max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), math.ceil(total / EDGES_PER_PARTITION))
+    hot_rows = counts.where(F.col("rows") > math.ceil(total / n)).select("src").collect()
+    return n, spark.createDataFrame(hot_rows, _HOT_SCHEMA) if hot_rows else None
 
 
 def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
