@@ -87,6 +87,20 @@ def with_positions(pinned: DataFrame, name: str = "pos") -> DataFrame:
     return placed.drop("_part", "_index", "_start")
 
 
+def running_total(pinned: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the sum of ``column`` over all rows before each one in the table's physical order.
+
+    ``pinned`` is as for :func:`with_positions`.
+    """
+    rows = pinned.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_index"))
+    earlier = lambda order: order.rowsBetween(Window.unboundedPreceding, -1)
+    sums = pinned.select(F.spark_partition_id().alias("_part"), column).groupBy("_part").agg(F.sum(column).alias("_sum"))
+    starts = sums.select("_part", F.sum("_sum").over(earlier(Window.orderBy("_part"))).alias("_start"))
+    inside = F.sum(column).over(earlier(Window.partitionBy("_part").orderBy("_index")))
+    total = F.coalesce("_start", F.lit(0)) + F.coalesce(inside, F.lit(0))
+    return rows.join(F.broadcast(starts), "_part").withColumn(name, total).drop("_part", "_index", "_start")
+
+
 def top_k(df: DataFrame, keys: Sequence[str], k: int = 20, name: str = "pos") -> DataFrame:
     """The first ``k`` rows in ``keys`` order, with ``pos`` 1..k.
 

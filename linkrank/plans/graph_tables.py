@@ -12,14 +12,15 @@ regular expression there, from ``translate``/``split`` here.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.tokens import TOKEN_PATTERN
+from linkrank.operators.numbering import publish_numbered
 from linkrank.operators import audit, edges as E, rank_steps as R, sketches
 from linkrank.plans import reports
+from linkrank.plans.history import weekly_ranks
+from linkrank.plans.jobs import explained_rank_job, ingest_with_quarantine
 from linkrank.plans.pagerank import (
     DEFAULT_ITERATIONS,
     pagerank as rank_edges,
@@ -66,11 +67,6 @@ def ranks_of(
     )
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's shared checkpoint folder."""
-    return f"{fs.scratch_root(spark).rstrip('/')}/linkrank-{name}-{uuid.uuid4().hex}"
-
-
 # Expected-result SQL building blocks: tokens by regular expression, lists 1-based.
 def _edges_cte(table: str) -> str:
     return (
@@ -600,11 +596,9 @@ WIKI_LINE_AUDIT_SQL = _audit_sql(WIKI_LINES)
 def edge_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load web lines into a distinct-edge table; return the rejected lines.
 
-    Both tables are written under the session's shared checkpoint folder.
+    Both tables lie under the session's shared checkpoint folder; a rerun replaces them.
     """
-    from linkrank.plans.jobs import ingest_with_quarantine
-
-    root = _scratch(spark, "ingest")
+    root = fs.output_folder(spark, "edge-ingest")
     return ingest_with_quarantine(
         lines(spark, tables_dir), f"{root}/edges", f"{root}/quarantine"
     )
@@ -621,7 +615,7 @@ EDGE_INGEST_QUARANTINE_SQL = (
 
 def rank_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the 10-iteration web ranks as ``node,rank`` CSV and read it back."""
-    out = _scratch(spark, "ranks")
+    out = fs.output_folder(spark, "ranks")
     write_rank_csv(pagerank(spark, tables_dir), out)
     return read_rank_csv(spark, out, as_double=False)
 
@@ -647,3 +641,85 @@ HUB_SOURCES_SQL = _with_edges(
     "SELECT src, out_degree, out_degree / (SELECT sum(out_degree) FROM d) AS share "
     "FROM d ORDER BY out_degree DESC, src LIMIT 20",
 )
+
+
+def rank_convergence_long(spark: SparkSession, tables_dir: str, iterations: int = 30) -> DataFrame:
+    """How much the ranks of the web and article graphs still change in each iteration."""
+    found = []
+    for name, table in (("web", WEB_LINES), ("wiki", WIKI_LINES)):
+        with prepare_graph(edge_lines(spark, tables_dir, table), cache=True) as graph:
+            found.append(reports.settling(graph, iterations).select(F.lit(name).alias("graph"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def _settling_sql(name: str, table: str) -> str:
+    return _ranks_sql(table, 30, tail=(
+        f"SELECT '{name}' AS graph, g.i::INTEGER AS iteration, "
+        "(SELECT coalesce(sum(abs(c.rank - p.rank)), 0.0) FROM r c JOIN r p USING (node) "
+        "WHERE c.i = g.i AND p.i = g.i - 1) AS rank_change, "
+        "(SELECT count(*) FROM r c WHERE c.i = g.i AND c.node NOT IN "
+        "(SELECT node FROM r p WHERE p.i = g.i - 1)) AS appeared, "
+        "(SELECT count(*) FROM r p WHERE p.i = g.i - 1 AND p.node NOT IN "
+        "(SELECT node FROM r c WHERE c.i = g.i)) AS dropped FROM range(1, 31) g(i)"
+    ))
+
+
+RANK_CONVERGENCE_LONG_SQL = (
+    f"SELECT * FROM ({_settling_sql('web', WEB_LINES)}) UNION ALL SELECT * FROM ({_settling_sql('wiki', WIKI_LINES)})"
+)
+
+
+def weekly_rank_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web ranks as of the end of each crawl week, to follow how every page's rank moves."""
+    table = read_table(spark, tables_dir, WEB_LINES, "value", "crawled_at")
+    return weekly_ranks(table, fs.output_folder(spark, "weekly-ranks"))
+
+
+WEEKLY_RANK_HISTORY_JOB_SQL = (
+    f"WITH RECURSIVE tok AS (SELECT date_trunc('week', timezone('UTC', crawled_at))::DATE AS week, "
+    f"regexp_extract_all(value, '{TOKEN_PATTERN}') AS t FROM web_lines), "
+    "l AS (SELECT week, t[1] AS src, t[2] AS dst FROM tok WHERE len(t) >= 2 AND t[1] <> '#'), "
+    "w AS (SELECT DISTINCT week FROM l), "
+    "e AS (SELECT DISTINCT w.week, src, dst FROM w JOIN l ON l.week <= w.week), "
+    "d AS (SELECT week, src, count(*) AS deg FROM e GROUP BY ALL), "
+    "r(i, week, node, rank) AS (SELECT 0, week, src, 1.0::DOUBLE FROM d UNION ALL "
+    "SELECT r.i + 1, r.week, e.dst, sum(r.rank / d.deg) * 0.85::DOUBLE + 1.0::DOUBLE - 0.85::DOUBLE "
+    "FROM r JOIN e ON e.src = r.node AND e.week = r.week JOIN d ON d.src = e.src AND d.week = e.week "
+    f"WHERE r.i < {DEFAULT_ITERATIONS} GROUP BY r.i, r.week, e.dst), "
+    "n AS (SELECT week, lag(week) OVER (ORDER BY week) AS before FROM w) "
+    "SELECT r.week, r.node, r.rank, p.rank AS previous_rank FROM r JOIN n USING (week) "
+    f"LEFT JOIN r p ON p.i = r.i AND p.week = n.before AND p.node = r.node WHERE r.i = {DEFAULT_ITERATIONS}"
+)
+
+
+def web_rank_explained_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web page's rank with how many pages give it, and which gives the most."""
+    return explained_rank_job(edge_lines(spark, tables_dir), fs.output_folder(spark, "explained-ranks"))
+
+
+# The top giver is left out: any of several equal ones is right.
+WEB_RANK_EXPLAINED_JOB_SQL = _ranks_sql(
+    WEB_LINES,
+    DEFAULT_ITERATIONS,
+    tail=(
+        "SELECT e.dst AS node, sum(r.rank / d.deg) * 0.85::DOUBLE + 1.0::DOUBLE - 0.85::DOUBLE AS rank, "
+        "count(*) AS givers, max(r.rank / d.deg) / sum(r.rank / d.deg) AS top_share "
+        f"FROM r JOIN e ON e.src = r.node JOIN d ON d.src = e.src WHERE r.i = {DEFAULT_ITERATIONS - 1} GROUP BY e.dst"
+    ),
+)
+
+
+def web_graph_numbering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the web graph in the numbered form that graph tools load; returns its pages."""
+    root = fs.output_folder(spark, "numbered-graph")
+    return publish_numbered(edge_lines(spark, tables_dir), f"{root}/pages", f"{root}/links")
+
+
+WEB_GRAPH_NUMBERING_JOB_SQL = _with_edges(
+    WEB_LINES,
+    ", e AS (SELECT DISTINCT src, dst FROM edges), "
+    "n AS (SELECT src AS node FROM e UNION SELECT dst FROM e), "
+    "c AS (SELECT node, (SELECT count(*) FROM e WHERE src = node) AS links FROM n) "
+    "SELECT node, row_number() OVER (ORDER BY node) - 1 AS id, links, "
+    "(sum(links) OVER (ORDER BY node) - links)::BIGINT AS first_link FROM c",
+)

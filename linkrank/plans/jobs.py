@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators.audit import split_rejects
 from linkrank.operators.edges import edges_from_lines
+from linkrank.operators.readings import split_readings
 from linkrank.operators.sorting import pin, require_columns, sort_rows, with_positions
 from linkrank.plans.pagerank import (
     DEFAULT_CHECKPOINT_EVERY,
@@ -19,6 +20,7 @@ from linkrank.plans.pagerank import (
     iterate,
     prepare_graph,
 )
+from linkrank.plans.reports import explained_ranks
 from linkrank.sources import fs
 from linkrank.sources.csv import read_csv_table, read_rank_csv, write_csv_table, write_rank_csv
 from linkrank.sources.text import read_lines
@@ -187,3 +189,21 @@ def ingest_with_quarantine(
     quarantine.drop("src", "dst").write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
+
+def load_readings(rows: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
+    """Load an all-text device export into a typed table of distinct readings.
+
+    Rows without a usable reading time go to ``quarantine_path``, unchanged. Both tables
+    replace earlier output. Returns the readings read back.
+    """
+    readings, unusable = split_readings(rows)
+    readings.write.mode("overwrite").parquet(readings_path)
+    unusable.write.mode("overwrite").parquet(quarantine_path)
+    return rows.sparkSession.read.parquet(readings_path)
+
+
+def explained_rank_job(edges: DataFrame, output_path: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """Write every page's rank with the pages behind it, replacing earlier output; read back."""
+    with prepare_graph(edges, cache=True) as graph:
+        explained_ranks(graph, iterations).write.mode("overwrite").parquet(output_path)
+    return edges.sparkSession.read.parquet(output_path)

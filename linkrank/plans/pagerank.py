@@ -44,7 +44,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.sources import fs
@@ -149,6 +149,29 @@ def prepare_graph(
         staged = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
     else:
         staged = pairs.distinct()
+    return arrange(
+        staged,
+        {"deg": F.sum("weight") if multigraph else F.count(F.lit(1))},
+        dedup=grouped_dedup and not multigraph,
+        multigraph=multigraph, partitions=partitions, cache=cache, storage_level=storage_level,
+    )
+
+
+def arrange(
+    staged: DataFrame,
+    degrees: dict[str, Column],
+    *,
+    dedup: bool = False,
+    multigraph: bool = False,
+    partitions: int | None = None,
+    cache: bool = False,
+    storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+) -> RankGraph:
+    """Lay out an edge table by source; ``degrees`` are sums over the edges of one source.
+
+    ``staged`` has ``src``, ``dst`` and any columns that the ranking needs on an edge. With
+    ``dedup`` it may hold repeated rows. The other arguments are those of :func:`prepare_graph`.
+    """
     staged = staged.persist(storage_level)
     n, hot = _hot_sources(staged.select("src"), partitions)
 
@@ -160,7 +183,7 @@ def prepare_graph(
         hot_pairs = tagged.where(F.col("_hot")).drop("_hot")
 
     cold, hot_edges = cold_pairs.repartition(n, "src"), hot_pairs
-    if grouped_dedup and not multigraph:
+    if dedup:
         # Ordinary sources are already on one partition: drop repeats in place.
         cold = cold.dropDuplicates(["src", "dst"])
         hot_edges = None if hot_pairs is None else hot_pairs.distinct()
@@ -172,15 +195,14 @@ def prepare_graph(
         cold = cold.persist(storage_level)
         if hot_edges is not None:
             hot_edges = hot_edges.persist(storage_level)
-    degree = F.sum("weight") if multigraph else F.count(F.lit(1))
     arranged = cold if hot_edges is None else cold.unionByName(hot_edges)
-    sources = arranged.groupBy("src").agg(degree.alias("deg"))
+    sources = arranged.groupBy("src").agg(*[degree.alias(name) for name, degree in degrees.items()])
     if hot is None:
         sources = sources.withColumn("hot", F.lit(False))
     else:
         flags = F.broadcast(hot.select("src", F.lit(True).alias("_hot")))
         sources = sources.join(flags, "src", "left").select(
-            "src", "deg", F.coalesce(F.col("_hot"), F.lit(False)).alias("hot")
+            "src", *degrees, F.coalesce(F.col("_hot"), F.lit(False)).alias("hot")
         )
     sources = sources.repartition(n, "src")
     graph = RankGraph(
@@ -212,25 +234,35 @@ def _hot_sources(sources: DataFrame, partitions: int | None) -> tuple[int, DataF
     return n, spark.createDataFrame(hot_rows, _HOT_SCHEMA) if hot_rows else None
 
 
-def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One iteration: ``R_k`` from ``R_{k-1}`` (columns ``node``, ``rank``)."""
+def along_edges(graph: RankGraph, shares: DataFrame) -> DataFrame:
+    """Join ``shares``, at most one row per source (``src``, ``hot``, ...), to the edges.
+
+    The edges stay where they are.
+    """
+    ordinary = shares.where(~F.col("hot")).drop("hot").hint("shuffle_hash")
+    rows = ordinary.join(graph.edges, "src")
+    if graph.hot_edges is None:
+        return rows
+    # At most `partitions` hot sources: a broadcast with a proven bound.
+    hot = F.broadcast(shares.where(F.col("hot")).drop("hot"))
+    return rows.unionByName(graph.hot_edges.join(hot, "src"))
+
+
+def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """What each edge passes on in one iteration: ``src``, ``dst``, ``contribution``."""
     shares = (
         ranks.withColumnRenamed("node", "src")
         .join(graph.sources.hint("shuffle_hash"), "src")
         .select("src", "hot", (F.col("rank") / F.col("deg")).alias("share"))
     )
+    value = F.col("share") * F.col("weight") if graph.multigraph else F.col("share")
+    return along_edges(graph, shares).select("src", "dst", value.alias("contribution"))
 
-    def contributions(joined: DataFrame) -> DataFrame:
-        value = F.col("share") * F.col("weight") if graph.multigraph else F.col("share")
-        return joined.select("dst", value.alias("contribution"))
 
-    ordinary = shares.where(~F.col("hot")).drop("hot").hint("shuffle_hash")
-    parts = contributions(ordinary.join(graph.edges, "src"))
-    if graph.hot_edges is not None:
-        # At most `partitions` hot sources: a broadcast with a proven bound.
-        hot = F.broadcast(shares.where(F.col("hot")).drop("hot"))
-        parts = parts.unionByName(contributions(graph.hot_edges.join(hot, "src")))
-    totals = parts.groupBy(F.col("dst").alias("node")).agg(F.sum("contribution").alias("total"))
+def rank_step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One iteration: ``R_k`` from ``R_{k-1}`` (columns ``node``, ``rank``)."""
+    passed = contributions(graph, ranks)
+    totals = passed.groupBy(F.col("dst").alias("node")).agg(F.sum("contribution").alias("total"))
     return damp(totals, damping).select("node", "rank")
 
 

@@ -71,3 +71,8 @@ def scratch_root(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints")
         folder = spark.sparkContext.getCheckpointDir()
     return folder
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a job writes ``name`` unless told otherwise: the same folder on every run."""
+    return f"{scratch_root(spark).rstrip('/')}/linkrank-output/{name}"

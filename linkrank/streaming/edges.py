@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.functions.times import utc_day
 from linkrank.operators.audit import line_audit
 from linkrank.operators.edges import edges_from_lines
 from linkrank.streaming import sinks
 
 LINE_SCHEMA = "file string, line_no bigint, value string, crawled_at timestamp"
 
-MICROS_PER_DAY = 86_400_000_000
-
 
 def read_landing(
     spark: SparkSession, folder: str, files_per_batch: int = 1, schema: str = LINE_SCHEMA
@@ -48,13 +47,6 @@ def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def utc_day(ts: str) -> F.Column:
-    """The UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(
-        F.floor(F.unix_micros(F.col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
-    )
-
-
 def ingest_distinct_edges(
     lines: DataFrame, output: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:

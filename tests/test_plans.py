@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from linkrank.operators.edges import edges_from_lines
-from linkrank.plans.pagerank import iterate, prepare_graph
+from linkrank.operators.rank_steps import contrib_split, rank_init_sources
+from linkrank.plans.pagerank import iterate, prepare_graph, rank_step
 
 
 def _plan(df):
@@ -59,3 +62,31 @@ def test_sort_has_no_single_partition_exchange(spark, sf001):
     best = top_k(export, ["cca2", "timestamp"], 20)._jdf.queryExecution().executedPlan().toString()
     # Only the k selected rows meet in one place, after a distributed top-k.
     assert "TakeOrderedAndProject" in best
+
+
+def test_rank_vectors_stay_in_place_beside_a_hub(spark):
+    hub = [("hub", str(i)) for i in range(400)] + [(str(i), "hub") for i in range(400)]
+    edges = spark.createDataFrame(hub + [(str(i), str(i * 7 % 400)) for i in range(400)], "src string, dst string")
+    with prepare_graph(edges, partitions=11, cache=True) as graph:
+        assert graph.hot_edges is not None
+        ranks = rank_step(graph, iterate(graph, 2).checkpoint())
+        assert ranks.rdd.getNumPartitions() == 11
+        # The checkpointed vector meets the edges and degrees where it lies.
+        plan = _outer_plan(_plan(ranks))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, 11\), ENSURE_REQUIREMENTS", plan) == ["dst"], plan
+
+
+def test_step_joins_split_a_hub(spark):
+    hub = [("hub", str(i)) for i in range(4000)] + [(str(i), "hub") for i in range(1000)]
+    edges = spark.createDataFrame(hub, "src string, dst string")
+    shares = contrib_split(edges, rank_init_sources(edges))
+    assert {r.contribution for r in shares.where("src = 'hub'").collect()} == {1 / 4000}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        shares = contrib_split(edges, rank_init_sources(edges))
+        sizes = [r["count"] for r in shares.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 5000 and max(sizes) < 2500

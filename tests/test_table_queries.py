@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same, duckdb_result
 from linkrank.plans import export_tables as X
 from linkrank.plans import graph_tables as G
+from linkrank.sources import fs
 
 EXACT = [
     "edge_parse", "edge_filter", "edge_distinct", "repeated_edges", "adjacency_list",
@@ -51,7 +52,21 @@ def test_rank_quantiles(spark, sf001):
         assert abs(share - row.q) <= 0.005 + 1.0 / len(ranks)
 
 
+def test_written_tables(spark, sf001):
+    distinct = {r.node: r.rank for r in G.pagerank(spark, sf001).collect()}
+    for _ in range(2):  # a rerun replaces the output
+        assert {r.node: float(r.rank) for r in G.rank_csv_sink(spark, sf001).collect()} == pytest.approx(distinct)
+        G.edge_ingest_quarantine(spark, sf001)
+    edges = spark.read.parquet(f"{fs.output_folder(spark, 'edge-ingest')}/edges")
+    assert_same(edges, duckdb_result(G.EDGE_DISTINCT_SQL, sf001))
+
+
+def test_sort_preview(spark, sf01):
+    assert_same(X.export_sort_preview(spark, sf01), duckdb_result(X.EXPORT_SORT_PREVIEW_SQL, sf01))
+
+
 def test_flavour_diff_and_format(spark, sf001):
+    assert_same(G.rank_flavour_diff(spark, sf001), duckdb_result(G.RANK_FLAVOUR_DIFF_SQL, sf001))
     diff = {r.node: (r.rank_distinct, r.rank_multigraph) for r in G.rank_flavour_diff(spark, sf001).collect()}
     distinct = {r.node: r.rank for r in G.pagerank(spark, sf001).collect()}
     assert {k for k, v in diff.items() if v[0] is not None} == distinct.keys()
