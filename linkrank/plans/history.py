@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.times import utc_day
 from linkrank.operators.edges import edges_from_lines
-from linkrank.plans.pagerank import DAMPING, DEFAULT_ITERATIONS, RankGraph, along_edges, arrange
+from linkrank.plans.pagerank import (
+    DAMPING,
+    DEFAULT_CHECKPOINT_EVERY,
+    DEFAULT_ITERATIONS,
+    RankGraph,
+    along_edges,
+    arrange,
+)
 from linkrank.sources.workspace import Workspace
 
 #: Weeks ranked together. Each iteration then reads the edges once for all of them.
 WEEKS_AT_ONCE = 8
-_CHECKPOINT_EVERY = 5
 
 
 def _week_step(graph: RankGraph, ranks: DataFrame, weeks: range, damping: float) -> DataFrame:
@@ -36,7 +42,7 @@ def _week_ranks(stamped: DataFrame, weeks: range, iterations: int, damping: floa
         ranks = graph.sources.select(F.col("src").alias("node"), *start)
         for k in range(1, iterations + 1):
             ranks = _week_step(graph, ranks, weeks, damping)
-            if graph.hot_edges is not None or k % _CHECKPOINT_EVERY == 0 or k == iterations:
+            if graph.hot_edges is not None or k % DEFAULT_CHECKPOINT_EVERY == 0 or k == iterations:
                 ranks = ranks.checkpoint(eager=True)
     return ranks
 

@@ -54,7 +54,7 @@ DEFAULT_ITERATIONS = 10
 
 # Iterations between reliable checkpoints of the rank vector: bounds both the
 # work a lost executor costs and the size of the plan Spark re-optimises.
-DEFAULT_CHECKPOINT_EVERY = 5
+DEFAULT_CHECKPOINT_EVERY = 2
 
 # Distinct edges in a partition of the arranged graph: some 100 MB with names of usual length.
 EDGES_PER_PARTITION = 2_000_000

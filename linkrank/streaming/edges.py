@@ -72,7 +72,7 @@ def out_degree_updates(
         .groupBy("src")
         .agg(F.count(F.lit(1)).alias("out_degree"))
     )
-    writer = degrees.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
+    writer = degrees.writeStream.outputMode("update").foreachBatch(sinks.upsert_writer(output, ["src"]))
     return start_query(writer, checkpoint, available_now)
 
 
@@ -104,7 +104,7 @@ def first_seen_updates(
         F.explode(F.array("src", "dst")).alias("node"), "crawled_at"
     )
     seen = ends.groupBy("node").agg(F.min("crawled_at").alias("first_seen"))
-    writer = seen.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
+    writer = seen.writeStream.outputMode("update").foreachBatch(sinks.upsert_writer(output, ["node"]))
     return start_query(writer, checkpoint, available_now)
 
 
@@ -121,7 +121,7 @@ def daily_edge_updates(
         .groupBy("day", "src", "dst")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    writer = per_edge.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
+    writer = per_edge.writeStream.outputMode("update").foreachBatch(sinks.upsert_writer(output, ["day", "src", "dst"]))
     return start_query(writer, checkpoint, available_now)
 
 

@@ -28,7 +28,7 @@ def latest_reading_updates(
         rows.select("device_id", reading.alias("reading")).where("reading.read_at is not null")
         .groupBy("device_id").agg(F.max("reading").alias("reading"))
     )
-    writer = latest.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output))
+    writer = latest.writeStream.outputMode("update").foreachBatch(sinks.upsert_writer(output, ["device_id"]))
     return start_query(writer, checkpoint, available_now)
 
 

@@ -5,6 +5,10 @@ counts, minima, a top-k) write each micro-batch's updated rows to their own
 folder, ``batch=<id>``, replacing that folder if the batch is replayed after
 a failure; readers take the newest row per key.  Together with the query's
 checkpoint this gives exactly-once results without a table format.
+
+From time to time the newest rows of all batches so far are written together, to
+``full=<id>``.  Readers start from the last of these, so what they read does not grow with
+the age of the stream.  Folders before it may be removed by whoever keeps the storage.
 """
 
 from __future__ import annotations
@@ -16,12 +20,12 @@ from pyspark.sql import functions as F
 
 from linkrank.sources import fs
 
-BATCH = "batch"
+BATCH, FULL = "batch", "full"
 
 
-def batch_path(path: str, batch_id: int) -> str:
+def batch_path(path: str, batch_id: int, kind: str = BATCH) -> str:
     """The folder of one micro-batch's output."""
-    return f"{path.rstrip('/')}/{BATCH}={batch_id:012d}"
+    return f"{path.rstrip('/')}/{kind}={batch_id:012d}"
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -33,6 +37,33 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def upsert_writer(path: str, keys: Sequence[str], full_every: int = 20) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for rows that replace earlier ones with the same ``keys``.
+
+    Every ``full_every`` batches the newest rows of all keys are written together. Read with
+    :func:`read_latest`.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(batch_path(path, batch_id))
+        if (batch_id + 1) % full_every == 0:
+            newest = read_latest(spark, path, keys, until=batch_id)
+            newest.write.mode("overwrite").parquet(batch_path(path, batch_id, FULL))
+
+    return write
+
+
+def _complete(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """Finished folders of one kind by batch id."""
+    found = {}
+    for name in fs.list_dirs(spark, path):
+        folder = f"{path.rstrip('/')}/{name}"
+        if name.startswith(f"{kind}=") and fs.is_complete(spark, folder):
+            found[int(name.split("=", 1)[1])] = folder
+    return found
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All committed batch outputs under ``path``, with their ``batch`` id."""
     if not fs.list_dirs(spark, path):
@@ -43,10 +74,22 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def read_latest(
-    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None
+    spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, until: int | None = None
 ) -> DataFrame:
-    """The newest row per key across all batch outputs (an upsert log read)."""
-    df = read_batches(spark, path, schema)
+    """The newest row per key of an :func:`upsert_writer`'s output, up to batch ``until`` if given."""
+    batches = _complete(spark, path, BATCH)
+    last = max(batches, default=-1) if until is None else until
+    # A full table of the very last batch is only complete once nothing can replay it.
+    full = {k: folder for k, folder in _complete(spark, path, FULL).items() if k < last}
+    start = max(full, default=-1)
+    later = [folder for k, folder in batches.items() if start < k <= last]
+    if not later:
+        if schema is None:
+            raise FileNotFoundError(f"no batch output under {path}")
+        return spark.createDataFrame([], schema)
+    df = spark.read.option("basePath", path).parquet(*later).withColumn(BATCH, F.col(BATCH).cast("long"))
+    if full:
+        df = df.unionByName(spark.read.parquet(full[start]).withColumn(BATCH, F.lit(start).cast("long")))
     values = [c for c in df.columns if c not in keys and c != BATCH]
     latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
@@ -56,13 +99,5 @@ def read_latest(
 
 def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """The folder of the newest committed batch (optionally older than ``before``)."""
-    best = None
-    for name in fs.list_dirs(spark, path):
-        if not name.startswith(f"{BATCH}="):
-            continue
-        bid = int(name.split("=", 1)[1])
-        folder = f"{path.rstrip('/')}/{name}"
-        if (before is None or bid < before) and fs.is_complete(spark, folder):
-            if best is None or bid > best[0]:
-                best = (bid, folder)
-    return best[1] if best else None
+    done = {k: folder for k, folder in _complete(spark, path, BATCH).items() if before is None or k < before}
+    return done[max(done)] if done else None

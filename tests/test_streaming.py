@@ -152,3 +152,16 @@ def test_running_top_k_restart(spark, workdir):
            .orderBy("pos").collect()]
     assert got == [(None, "9", 1), (" US", "3", 2), ("AR", None, 3), ("AR", "1", 4)]
     assert len(os.listdir(state)) == 3
+
+
+def test_upserts_read_the_same_from_full_tables(spark, workdir):
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, v long")
+    write = sinks.upsert_writer(workdir, ["k"], full_every=2)
+    batches = [rows(("a", 1), ("b", 1)), rows(("a", 2)), rows(("c", 3)), rows(("b", 4), ("c", 4)), rows(("d", 5))]
+    want = {}
+    for k, batch in enumerate(batches):
+        write(batch, k)
+        write(batch, k)  # replayed after a failure
+        want |= {r.k: r.v for r in batch.collect()}
+        assert {r.k: r.v for r in sinks.read_latest(spark, workdir, ["k"]).collect()} == want
+    assert sorted(os.listdir(workdir))[-2:] == ["full=000000000001", "full=000000000003"]
