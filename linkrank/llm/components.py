@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.scratch import save
+from linkrank.llm.scratch import drop, save
 
 
 def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -36,6 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
             break
         state = tuple(row)
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        stars = save(_to_smallest(_to_smallest(both, True), False), "edges")
+        before, stars = stars, save(_to_smallest(_to_smallest(both, True), False), "edges")
+        drop(before)
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

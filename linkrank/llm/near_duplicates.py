@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from linkrank.llm.components import components
 from linkrank.llm.joins import narrow_side
 from linkrank.llm.runs import run_bounds, whole_runs
-from linkrank.llm.scratch import save
+from linkrank.llm.scratch import drop, save
 from linkrank.llm.signature_tree import FAN_OUT, leaves, possible_pairs, signature
 from linkrank.llm.words import hashed_documents, ngrams
 
@@ -46,7 +46,7 @@ LARGE = 800
 _FACTORS = np.random.default_rng(496).integers(0, 2**63, (MEETINGS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _DESCRIBED = {
     "doc_id": "long", "size": "long", "id1": "long", "id2": "long",
-    "meetings": "array<long>", "lowest": "array<long>", "bits": "binary", "counts": "binary",
+    "meetings": "array<long>", "lowest": "array<long>", "bits": "binary",
 }
 
 
@@ -102,7 +102,7 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, meetings, lowest, bits, counts = [], [], [], [], [], []
+            sizes, ids, meetings, lowest, bits = [], [], [], [], []
             for found in shingle_sets(batch.column("text").to_pylist(), n):
                 sizes.append(len(found))
                 ids.append((found.sum(dtype=np.uint64), (found * found).sum(dtype=np.uint64)))
@@ -110,10 +110,9 @@ def _described(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 meetings.append((hashes ^ (hashes >> np.uint64(32))).min(axis=1, initial=np.iinfo(np.uint64).max))
                 lowest.append(found[: 2 * prefix_size(len(found), percent) + 16])
                 bits.append(signature(found).tobytes())
-                counts.append(histogram(found))
             ids = np.array(ids, np.uint64).reshape(-1, 2).view(np.int64)
             columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids[:, 0]), pa.array(ids[:, 1])]
-            columns += [_lists(meetings), _lists(lowest), pa.array(bits, pa.binary()), pa.array(counts, pa.binary())]
+            columns += [_lists(meetings), _lists(lowest), pa.array(bits, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=list(_DESCRIBED))
 
     return docs.select("doc_id", "text").mapInArrow(describe, ", ".join(map(" ".join, _DESCRIBED.items())))
@@ -131,6 +130,7 @@ def _prefixes(sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     counted = save(sets.select(F.explode(F.slice("lowest", F.lit(1), leading.cast("int"))).alias("element")).groupBy("element").count(), "elements")
     total = counted.agg(F.sum("count")).first()[0] or 0
     common = counted.where(F.col("count") > max(200, total // MOST_COMMON)).select("element").toArrow()
+    drop(counted)
     shared = spark.sparkContext.broadcast(np.sort(common.column(0).to_numpy().view(np.uint64)))
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,28 +252,40 @@ def _pairs_left(met: DataFrame, percent: int) -> DataFrame:
             group = column("group")
             for a, b in _possible_in_groups(group, bits, sizes, percent):
                 new = (component[a] != component[b]) & (meetings[a] != meetings[b]).all(axis=1)
-                a, b = ids[a[new]], ids[b[new]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], schema=_EDGES)
+                a, b = a[new], b[new]
+                large = (sizes[a] > LARGE) & (sizes[b] > LARGE)
+                a, b = ids[a], ids[b]
+                columns = [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(large)]
+                yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "large"])
 
-    return met.mapInArrow(pair, "a long, b long").distinct()
+    return met.mapInArrow(pair, "a long, b long, large boolean").distinct()
 
 
-def _pairs_by_histogram(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_histogram(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Drop pairs of large sets whose histograms overlap too little."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [histogram(x) for x in shingle_sets(batch.column("text").to_pylist(), n)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.binary())], names=["doc_id", "counts"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("counts_a"), batch.column("counts_b")):
-                if one.is_valid and other.is_valid:
-                    x, y = (np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in (one, other))
-                    keep.append(bool((100 + percent) * np.minimum(x, y).sum() >= percent * (x.sum() + y.sum())))
-                else:
-                    keep.append(True)
+                x, y = (np.frombuffer(c.as_buffer(), np.uint32).astype(np.int64) for c in (one, other))
+                keep.append(bool((100 + percent) * np.minimum(x, y).sum() >= percent * (x.sum() + y.sum())))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("counts").alias(f"counts_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    large = pairs.where("large")
+    ends = save(large.select(F.col("a").alias("doc_id")).union(large.select("b")).distinct(), "large-ends")
+    texts = docs.select("doc_id", "text").join(narrow_side(ends), "doc_id")
+    counts = save(texts.mapInArrow(count, "doc_id long, counts binary").where("counts is not null").dropDuplicates(["doc_id"]), "histograms")
+    side = lambda name: counts.select(F.col("doc_id").alias(name), F.col("counts").alias(f"counts_{name}"))
+    kept = large.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    kept = save(pairs.where("not large").select("a", "b").unionByName(kept), "pairs")
+    drop(ends, counts)
+    return kept
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -299,19 +311,27 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     row without an id gets a component only through documents with equal sets.
     """
     described = save(_described(docs, n, percent), "described")
+    named = save(described.select("doc_id", "size", "id1", "id2"), "named-sets")
     filled = described.where("size > 0 and doc_id is not null")
     classes = save(filled.groupBy("id1", "id2").agg(F.min("doc_id").alias("first")), "classes")
     # One row for each different set.
     first = classes.select("id1", "id2", F.col("first").alias("doc_id"))
     sets = save(filled.join(first, ["id1", "id2", "doc_id"], "left_semi").dropDuplicates(["doc_id", "id1", "id2"]), "sets")
+    drop(described)
 
     keys = sets.select("doc_id", F.posexplode("meetings").alias("turn", "key"))
     keys = save(keys.select("doc_id", F.xxhash64("turn", "key").alias("key")), "meetings")
-    met = _gathered(save(_in_groups(keys, "key"), "groups"), docs.select("doc_id", "text"))
-    links = save(_links_where_texts_meet(met, n, percent), "links")
+    groups = save(_in_groups(keys, "key"), "groups")
+    links = save(_links_where_texts_meet(_gathered(groups, docs.select("doc_id", "text")), n, percent), "links")
+    drop(keys, groups)
     grouped = components(links)
 
     component = grouped.withColumnRenamed("node", "doc_id")
+    prefixes = _prefixes(sets, docs, n, percent).join(component, "doc_id", "left")
+    elements = save(
+        prefixes.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("prefix").alias("element")),
+        "elements",
+    )
     grouped_sets = save(
         sets.join(component, "doc_id", "left").select(
             "doc_id", "size", F.coalesce("component", "doc_id").alias("component"), "bits",
@@ -319,27 +339,27 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         ),
         "grouped-sets",
     )
-    prefixes = _prefixes(sets, docs, n, percent).join(component, "doc_id", "left")
-    elements = save(
-        prefixes.select("doc_id", F.coalesce("component", "doc_id").alias("component"), F.explode("prefix").alias("element")),
-        "elements",
-    )
+    drop(sets)
     shared = elements.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = save(elements.join(shared.where("low < high"), "element").select("doc_id", "element"), "apart")
-    waiting = _gathered(save(_in_groups(apart, "element"), "groups"), grouped_sets)
-    pairs = save(_pairs_left(waiting, percent), "pairs")
-    pairs = save(_pairs_by_histogram(pairs, sets, percent), "pairs")
+    drop(elements)
+    groups = save(_in_groups(apart, "element"), "groups")
+    drop(apart)
+    possible = save(_pairs_left(_gathered(groups, grouped_sets), percent), "pairs")
+    drop(groups, grouped_sets)
+    pairs = _pairs_by_histogram(possible, docs, n, percent)
+    drop(possible)
     if not pairs.isEmpty():
-        ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        ends = narrow_side(save(ends, "pair-ends"))
-        needed = save(docs.select("doc_id", "text").join(ends, "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
+        ends = save(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "pair-ends")
+        needed = save(docs.select("doc_id", "text").join(narrow_side(ends), "doc_id").dropDuplicates(["doc_id"]), "pair-texts")
         more = save(_compared(pairs, needed, n, percent), "links")
+        drop(ends, needed)
         grouped = components(links.unionByName(more))
 
-    named = classes.join(grouped.withColumnRenamed("node", "first"), "first", "left").select(
+    names = classes.join(grouped.withColumnRenamed("node", "first"), "first", "left").select(
         "id1", "id2", F.coalesce("component", "first").alias("component_id")
     )
-    return described.select("doc_id", "size", "id1", "id2").join(named, ["id1", "id2"], "left").select(
+    return named.join(names, ["id1", "id2"], "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

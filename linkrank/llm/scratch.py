@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.sources import fs
+
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,4 +49,12 @@ def save(df: DataFrame, name: str) -> DataFrame:
     path = new_path(spark, name)
     with shuffles_dropped(spark):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    saved.saved_at = path
+    return saved
+
+
+def drop(*tables: DataFrame) -> None:
+    """Delete tables from :func:`save` that nothing reads any more, so that disk is free for later steps."""
+    for table in tables:
+        fs.delete(table.sparkSession, table.saved_at)
