@@ -2,10 +2,11 @@
 
 A sample of keys, drawn in proportion to size, gives quantile boundaries, and
 every record goes to the range its key falls in. Ranges that turn out overfull
-are subdivided. Neither parts records of one text, unless they overfill a range
-by themselves; such a text has ranges of its own. There are many more ranges than shards; they are dealt to the
-shards from the largest to the smallest, each to the emptiest shard, which
-evens out what single long documents do to a range.
+are subdivided. Neither parts records of one text; a text whose records overfill
+a range has a range of its own. There are many more ranges than shards; they are
+dealt to the shards from the largest to the smallest, each to the emptiest shard,
+which evens out what single long documents do to a range. Only a text whose records
+are larger than a shard is spread over several.
 
 Only ids, keys and sizes are shuffled, never texts.
 """
@@ -13,6 +14,7 @@ Only ids, keys and sizes are shuffled, never texts.
 from __future__ import annotations
 
 import heapq
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,17 +61,38 @@ def splitters(records: DataFrame, ranges: int, total: int) -> list[int]:
     return sorted(set(row[0] or []))
 
 
-def _deal(pieces: list, shards: int) -> list[tuple[int, int, int, int]]:
-    """(range, part, shard, rows before it in the shard) for each measured piece."""
+def _deal(pieces: list, shards: int, own_from: int) -> list[tuple[int, int, int, int]]:
+    """(range, part, shard, rows before it in the shard) for each measured piece.
+
+    Ranges from ``own_from`` on hold one text each; their pieces stay together if they fit in a shard.
+    """
+    total = sum(piece["size"] for piece in pieces)
+    by_range = {}
+    for piece in pieces:
+        by_range.setdefault(piece["range"], []).append(piece)
+    units = []
+    for index, found in by_range.items():
+        whole = index >= own_from and sum(piece["size"] for piece in found) * shards <= total
+        units += [found] if whole else [[piece] for piece in found]
     emptiest = [(0, shard, 0) for shard in range(shards)]
     dealt = []
-    for piece in sorted(pieces, key=lambda p: (-p["size"], p["range"], p["part"])):
+    for unit in sorted(units, key=lambda u: (-sum(p["size"] for p in u), u[0]["range"], u[0]["part"])):
         size, shard, rows = heapq.heappop(emptiest)
-        dealt.append((piece["range"], piece["part"], shard, rows))
-        heapq.heappush(emptiest, (size + piece["size"], shard, rows + piece["rows"]))
+        for piece in unit:
+            dealt.append((piece["range"], piece["part"], shard, rows))
+            size, rows = size + piece["size"], rows + piece["rows"]
+        heapq.heappush(emptiest, (size, shard, rows))
     return dealt
 
 
+def _table(spark: SparkSession, rows: list[tuple], fields: str) -> DataFrame:
+    """A small table of whole numbers, built without Python workers."""
+    names = [field.split()[0] for field in fields.split(", ")]
+    values = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
+    kind = ",".join(field.replace(" ", ":") for field in fields.split(", "))
+    return spark.range(1).select(F.inline(F.from_json(values, f"array<struct<{kind}>>")))
+
+
 def assign_shards(records: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` to records with ``doc_id``, ``size`` and a ``key`` as of ``text_key``.
 
@@ -87,7 +110,7 @@ def assign_shards(records: DataFrame, shards: int) -> DataFrame:
     overfull = (F.col("size") > 2 * fair[0]) | (F.col("rows") > 2 * fair[1])
     # Fewer than there are ranges, as each has more than two ranges' bytes or rows.
     large = [row[0] for row in records.groupBy(text.alias("of")).agg(*measures).where(overfull).collect()]
-    own = spark.createDataFrame([(of, ranges + i) for i, of in enumerate(sorted(large))], "of long, own int")
+    own = _table(spark, [(of, ranges + i) for i, of in enumerate(sorted(large))], "of long, own int")
     usual = range_index(text, splitters(records, ranges, total))
     ranged = records.join(F.broadcast(own), text == F.col("of"), "left")
     ranged = ranged.withColumn("range", F.coalesce("own", usual)).drop("of", "own")
@@ -98,9 +121,9 @@ def assign_shards(records: DataFrame, shards: int) -> DataFrame:
     together = F.when(F.col("range") < ranges, text).otherwise(F.col("key"))
     part = F.pmod(F.xxhash64(together, F.lit("part")), F.get(F.lit(parts), F.col("range")))
     pieces = save(ranged.withColumn("part", part.cast("int")), "pieces")
-    dealt = _deal(pieces.groupBy("range", "part").agg(*measures).collect(), shards)
+    dealt = _deal(pieces.groupBy("range", "part").agg(*measures).collect(), shards, ranges)
     # At most three pieces per range on average, so the table is safe to broadcast.
-    places = spark.createDataFrame(dealt, "range int, part int, shard int, before long")
+    places = _table(spark, dealt, "range int, part int, shard int, before long")
     order = Window.partitionBy("range", "part").orderBy("key", "doc_id")
     return (
         pieces.drop("shard", "slot", "before")
@@ -114,7 +137,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Put all documents into 24 shards of nearly equal bytes.
 
     A record takes the bytes of its text and 8 for its id. Equal texts share a
-    shard unless there are so many that they overfill a range.
+    shard unless they are larger than one together.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     text = F.coalesce("text", F.lit(""))

@@ -79,7 +79,7 @@ def test_shards_are_even_and_gapless(docs, nothing):
 
 
 def test_shards_keep_equal_texts_together(spark):
-    texts = [f"text {i % 1000}" for i in range(2000)] + ["one large group"] * 600
+    texts = [f"text {i % 1000}" for i in range(2000)] + ["one large group"] * 600 + ["fits in a shard"] * 150
     table = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, size long")
     shards = {}
     for row in sharding.assign_shards(table.withColumn("key", sharding.text_key(F.col("text"), F.col("doc_id"))), 4).collect():
