@@ -1,8 +1,9 @@
 """Write web pages as WARC archives without storing a payload twice, and read them back.
 
-Headers are grouped by payload digest; of the pages with one payload, the one
-with the smallest id becomes the response, and the others become revisit
-records that refer to it. Archives are written by Spark's text writer, whose
+Headers, without the payloads, are grouped by payload digest; of the pages with one
+payload, the one with the smallest id becomes the response, and the others become
+revisit records that refer to it. Payloads then meet their headers page by page, so
+that the copies of a common one stay apart. Archives are written by Spark's text writer, whose
 line separator is exactly the end of a WARC record, so a failed task leaves no
 half-written file. Each file is one gzip stream.
 """
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm.scratch import new_path, shuffles_dropped
+from linkrank.llm.joins import join_counted
+from linkrank.llm.scratch import new_path, save, shuffles_dropped
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "urn:page:"
@@ -38,16 +40,14 @@ def resolve_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     without an id revisits the smallest id there is.
     """
     payload = F.coalesce("html", F.lit(""))
-    headers = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    originals = (
-        headers.where(F.octet_length("payload") >= min_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .select("digest", "original")
-    )
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-    return headers.join(originals, "digest", "left").withColumn("refers_to", refers_to).drop("original")
+    records = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    headers = save(records.where(F.octet_length("payload") >= min_bytes).select("page_id", "digest"), "headers")
+    payloads = headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
+    originals = save(payloads.where("n > 1"), "originals")
+    copies = join_counted(headers, originals, "digest").where(~F.col("page_id").eqNullSafe(F.col("refers_to")))
+    revisits = copies.distinct().withColumnsRenamed({"page_id": "copy_id", "digest": "copy_digest"})
+    same = F.col("page_id").eqNullSafe(F.col("copy_id")) & (F.col("digest") == F.col("copy_digest"))
+    return records.join(revisits, same, "left").drop("copy_id", "copy_digest")
 
 
 def _header(name: str, value: Column) -> Column:

@@ -365,11 +365,20 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
 
 
 def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` whose id names their group; rows without an id stay."""
+    """The rows of ``docs`` whose id names their group.
+
+    Of rows that agree in id and text one stays, also where the id is null. Documents
+    without words are groups of their own.
+    """
     groups = near_duplicate_groups(docs, n, percent)
     dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
     kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    return kept
+    repeated = save(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    same_id = kept["doc_id"].eqNullSafe(repeated["doc_id"])
+    once = kept.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same_id, "left_anti").unionByName(once)
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.columns import with_room_for
 from linkrank.llm.scratch import save
 from linkrank.llm.words import WHITE_SPACE, hashed_documents, ngrams
 
@@ -133,8 +134,14 @@ def judge(measured: DataFrame, host: str = "source", max_rate: float = 0.9) -> D
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass their own rules and come from accepted hosts."""
-    return judge(save(measure(docs), "measured")).where("kept").select(docs.columns)
+    """The documents that pass their own rules and come from accepted hosts.
+
+    All columns stay as they are, whatever their names. Null and empty texts are
+    short, so they go. Repeated rows are judged each; an empty table stays empty.
+    """
+    own = ("measures", "base_failed", "kept", "bad_host", "bad")
+    judged = with_room_for(own, docs, lambda given: judge(save(measure(given), "measured")).where("kept").drop(*own))
+    return judged.select(docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

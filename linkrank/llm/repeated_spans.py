@@ -1,9 +1,11 @@
 """Remove word spans that repeat an earlier document.
 
 The windows of ``WINDOW`` words are the edges of a de Bruijn graph, from their first
-words to their last ones. An edge that several documents contain has its source, the first of them. Repeated edges are joined with their
-sources, and a path of consecutive edges with one source, without a branch to
-another, becomes one span.
+words to their last ones. An edge that several documents contain has a source: the
+first of them, and its first place there. Repeated edges are joined with their
+sources. A path of edges becomes one span as long as it does not branch: the place in
+the source must move on with the place in the document. So a long span is confirmed
+by the source at every word, not only where it begins.
 
 Most edges occur once, so they are not all shuffled. Every window contains an
 anchor, the shorter n-gram with the smallest hash in it. Equal windows have equal
@@ -22,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.scratch import save
+from linkrank.llm.joins import join_counted
+from linkrank.llm.scratch import drop, save
 from linkrank.llm.words import hashed_documents, ngrams
 
 WINDOW = 13
@@ -54,10 +57,13 @@ def _shared_anchors(docs: DataFrame) -> DataFrame:
             anchors = np.concatenate(found).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(ids)), pa.array(anchors)], names=["doc_id", "anchor"])
 
-    anchors = docs.select("doc_id", "text").mapInArrow(anchor, "doc_id long, anchor long")
-    span = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = anchors.join(span.where("low < high").select("anchor"), "anchor")
-    return save(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "anchors")
+    anchors = save(docs.select("doc_id", "text").mapInArrow(anchor, "doc_id long, anchor long"), "anchors")
+    measures = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")]
+    several = save(anchors.groupBy("anchor").agg(*measures).where("low < high").select("anchor", "n"), "several")
+    shared = join_counted(anchors, several, "anchor")
+    found = save(shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
+    drop(anchors, several)
+    return found
 
 
 def _copies(docs: DataFrame) -> DataFrame:
@@ -69,48 +75,63 @@ def _copies(docs: DataFrame) -> DataFrame:
 
 
 def _edges(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``edge`` of each window with a shared anchor, copies left out."""
+    """``doc_id``, ``start`` and ``edge`` of each window with a shared anchor, copies left out.
+
+    ``new`` tells the first window of a document from later ones with the same words.
+    """
 
     def edge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, edges = [], []
+            starts, edges, new = [], [], []
             for words, shared in zip(hashed_documents(batch.column("text").to_pylist()), batch.column("anchors")):
                 hashes, places = _anchors(words)
                 wanted = np.isin(hashes.view(np.int64), shared.values.to_numpy(zero_copy_only=False))
                 starts.append(np.flatnonzero(wanted[places]))
                 edges.append(ngrams(words, WINDOW)[starts[-1]])
+                new.append(np.zeros(len(edges[-1]), bool))
+                new[-1][np.unique(edges[-1], return_index=True)[1]] = True
             ids = np.repeat(np.arange(len(starts)), [len(x) for x in starts])
             columns = [batch.column("doc_id").take(pa.array(ids)), pa.array(np.concatenate(starts).astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(np.concatenate(edges).view(np.int64))], names=["doc_id", "start", "edge"]
+                [*columns, pa.array(np.concatenate(edges).view(np.int64)), pa.array(np.concatenate(new))],
+                names=["doc_id", "start", "edge", "new"],
             )
 
     found = docs.select("doc_id", "text").join(_shared_anchors(docs).join(copies, "doc_id", "left_anti"), "doc_id")
-    return save(found.mapInArrow(edge, "doc_id long, start int, edge long"), "edges")
+    return save(found.mapInArrow(edge, "doc_id long, start int, edge long, new boolean"), "edges")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans of words that stand in a document with a smaller id too.
 
     Columns: ``doc_id``, ``start`` and ``end`` (word numbers; null for the end of the
-    text) and ``source_id``. Spans of one document may overlap. Rows without an id
-    neither have spans nor are sources.
+    text), and ``source_id`` and ``source_start``, where the source has these words.
+    Spans of one document may overlap. Rows without an id neither have spans nor are
+    sources.
     """
     copies = _copies(docs)
     edges = _edges(docs, copies)
-    sources = edges.groupBy("edge").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    repeated = edges.join(sources.where("source_id < last"), "edge").where("source_id < doc_id")
+    first_place = F.min_by("start", F.when(F.col("new"), F.col("doc_id")))
+    measures = [F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"), F.count("*").alias("n")]
+    sources = edges.groupBy("edge").agg(*measures, first_place.alias("source_start")).where("source_id < last")
+    sources = save(sources.drop("last"), "sources")
+    repeated = join_counted(edges.drop("new"), sources, "edge").where("source_id < doc_id").drop("edge")
     order = Window.partitionBy("doc_id").orderBy("start")
-    goes_on = (F.lag("start").over(order) == F.col("start") - 1) & (
-        F.lag("source_id").over(order) == F.col("source_id")
-    )
-    heads = repeated.select("doc_id", "start", "source_id").withColumn("head", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    goes_on = F.lit(True)
+    for name, step in (("start", 1), ("source_id", 0), ("source_start", 1)):
+        goes_on &= F.lag(name).over(order) == F.col(name) - step
+    heads = repeated.withColumn("head", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
     paths = heads.withColumn("path", F.sum("head").over(order)).groupBy("doc_id", "path")
     spans = paths.agg(
-        F.min("start").alias("start"), (F.max("start") + WINDOW).alias("end"), F.min("source_id").alias("source_id")
+        F.min("start").alias("start"),
+        (F.max("start") + WINDOW).cast("int").alias("end"),
+        F.min("source_id").alias("source_id"),
+        F.min("source_start").alias("source_start"),
     )
     whole = copies.select("doc_id", F.lit(0).alias("start"), F.lit(None).cast("int").alias("end"), "source_id")
-    return save(spans.drop("path").unionByName(whole), "spans")
+    found = save(spans.drop("path").unionByName(whole.withColumn("source_start", F.lit(0))), "spans")
+    drop(edges, sources, copies)
+    return found
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.llm.columns import with_room_for
 from linkrank.llm.scratch import save
 
 #: Ranges per shard, and sampled keys per range.
@@ -97,9 +98,13 @@ def assign_shards(records: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` to records with ``doc_id``, ``size`` and a ``key`` as of ``text_key``.
 
     Slots count a shard's records from 0 without gaps. Columns of these names
-    are replaced. Records that agree in key and id share a range; their order
-    among themselves is open. An empty table stays empty.
+    are replaced, all others kept. Records that agree in key and id share a range;
+    their order among themselves is open. An empty table stays empty.
     """
+    return with_room_for(("of", "own", "range", "part", "before"), records, lambda given: _assigned(given, shards))
+
+
+def _assigned(records: DataFrame, shards: int) -> DataFrame:
     spark = records.sparkSession
     ranges = shards * RANGES_PER_SHARD
     total, rows = records.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
@@ -126,7 +131,7 @@ def assign_shards(records: DataFrame, shards: int) -> DataFrame:
     places = _table(spark, dealt, "range int, part int, shard int, before long")
     order = Window.partitionBy("range", "part").orderBy("key", "doc_id")
     return (
-        pieces.drop("shard", "slot", "before")
+        pieces.drop("shard", "slot")
         .join(F.broadcast(places), ["range", "part"])
         .withColumn("slot", F.col("before") + F.row_number().over(order) - 1)
         .drop("range", "part", "before")

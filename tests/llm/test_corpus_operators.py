@@ -205,6 +205,36 @@ def test_quality_measures_and_hosts(docs, nothing):
     assert quality.keep_good(nothing).count() == 0
 
 
+def test_hosts_are_rejected_by_their_rate_and_size(spark):
+    good = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [(i, "short" if i % 10 == 0 else good(i), f"host{i % 7}") for i in range(700)]
+    rows += [(1000 + i, good(i) if i % 50 == 0 else "short", "bad") for i in range(200)]
+    # One failure and nothing else says little about a host, so its next text is not judged by it.
+    rows += [(2000, good(1) + " #" * 9, "tiny")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id for r in quality.keep_good(table).collect()}
+    assert kept == {i for i in range(700) if i % 10} | {2000}
+
+
+def test_columns_with_working_names_are_kept(spark, docs):
+    extra = ["measures", "base_failed", "kept", "bad", "Bad_host", "of", "own", "range", "part", "before"]
+    given = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in extra])
+    good = quality.keep_good(given)
+    assert good.columns == given.columns
+    sized = given.withColumn("size", F.lit(9)).withColumn("key", sharding.text_key(F.col("text"), F.col("doc_id")))
+    for table in (good, sharding.assign_shards(sized, 4)):
+        rows = table.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in extra)
+
+
+def test_one_row_stays_of_each_group(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    other = " ".join(f"v{i}" for i in range(80))
+    rows = [(1, text), (1, text), (2, text), (3, text + " end"), (None, other), (None, other), (4, None), (5, None)]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, text), (None, other), (4, None), (5, None)])
+
+
 def test_fingerprints_follow_edits(docs, nothing):
     rows = fingerprints.compare_with_edits(docs).collect()
     assert len(rows) == docs.count()
