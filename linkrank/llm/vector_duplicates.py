@@ -26,12 +26,13 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.components import components
 from linkrank.llm.runs import run_bounds, whole_runs
-from linkrank.llm.scratch import save
+from linkrank.llm.scratch import drop, save
 
-#: Balls that a bucket holds on average, and the most rows of one that a task compares at once.
-BUCKET, BLOCK = 256, 4096
+#: Balls of the largest group that a bucket holds on average, and the most rows of one that a
+#: task compares at once. Fuller buckets need fewer tables, each of which shuffles all balls.
+BUCKET, BLOCK = 1024, 4096
 #: Tables shuffled at a time; the disk holds that many copies of the vectors.
-TABLES_AT_ONCE = 2
+TABLES_AT_ONCE = 3
 #: Share of the threshold's angle that a ball's radius may take.
 RADIUS = 1 / 8
 
@@ -231,11 +232,14 @@ def _into_balls(vectors: DataFrame, rows: int, angle: float) -> DataFrame:
     off = F.arrow_udf(_angles, "double")("vector", "middle")
     measured = signed.join(centres, ["grp", "near"], "left").withColumn("off", off)
     inside = F.coalesce(F.col("off") <= angle * RADIUS, F.lit(False))
-    return measured.select(
+    members = measured.select(
         "row", "grp", "vector",
         F.when(inside, F.col("centre")).otherwise(F.col("row")).alias("node"),
         F.when(inside & (F.col("row") != F.col("centre")), F.col("off")).otherwise(0.0).alias("off"),
     )
+    members = save(members, "balls")
+    drop(signed)
+    return members
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.999) -> DataFrame:
@@ -248,10 +252,11 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93, recall: float = 0.999
     Pass a saved table, as its rows are read more than once.
     """
     rows, angle = vectors.count(), math.acos(cosine)
-    members = save(_into_balls(vectors, rows, angle), "balls")
+    members = _into_balls(vectors, rows, angle)
     balls = members.groupBy("node").agg(F.count("*").alias("size"), F.max("off").alias("radius"))
     balls = balls.join(members.where("row = node").drop("off", "node"), balls.node == F.col("row")).drop("row")
-    bits = min(31, max(1, math.ceil(math.log2(rows / BUCKET + 1))))
+    largest = members.where("row = node").groupBy("grp").count().agg(F.max("count")).first()[0] or 0
+    bits = min(31, max(1, math.ceil(math.log2(largest / BUCKET + 1))))
     tables = math.ceil(math.log(1 - recall) / math.log(1 - (1 - angle / math.pi) ** bits))
     balls = save(balls.withColumn("row", F.col("node")).withColumn("codes", _codes(tables, bits, seed=2)("vector")), "centres")
     found = [
