@@ -37,7 +37,7 @@ from linkrank.llm.words import hashed_documents, ngrams
 MEETINGS = 3
 #: At most this many elements are put last for being common; they are broadcast.
 MOST_COMMON = 100_000
-#: Rows of one group that are compared in one task; larger groups are compared in blocks.
+#: Rows of one group that are compared in one task; larger groups are cut into blocks.
 BLOCK = 5_000
 
 #: Sets with more elements are also compared by histogram.
@@ -155,20 +155,56 @@ def _prefixes(sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFra
     return ordered.where("known").select("doc_id", "prefix").unionByName(again)
 
 
-def _in_groups(rows: DataFrame, key: str) -> DataFrame:
-    """``doc_id`` and ``group`` for the rows whose ``key`` others share.
+def _meetings(keys: DataFrame) -> DataFrame:
+    """``doc_id``, ``turn``, ``group`` and ``split`` for the rows of ``keys`` whose ``key`` others share.
 
-    A key with more than ``BLOCK`` rows is dealt to blocks, and each pair of
-    blocks becomes a group, so every pair of rows still meets in a task.
+    A key with more than ``BLOCK`` rows is split: each row goes to one block, and four
+    rows go to all of them. Near copies are linked across blocks by way of those four,
+    however many there are. What stays apart is left to the prefixes.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1")
+    mixed = F.xxhash64("doc_id")
+    four = F.array(F.min("doc_id"), F.max("doc_id"), F.min_by("doc_id", mixed), F.max_by("doc_id", mixed))
+    sizes = keys.groupBy("key").agg(F.count("*").alias("rows"), four.alias("everywhere")).where("rows > 1")
     blocks = F.ceil(F.col("rows") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    met = rows.join(sizes, key).withColumn("own", own)
-    pair = lambda other: F.array(F.least(other, F.col("own")), F.greatest(other, F.col("own")))
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), pair)
-    group = F.when(F.col("rows") <= BLOCK, F.col(key)).otherwise(F.xxhash64(key, "pair"))
-    return met.withColumn("pair", F.explode(pairs)).select("doc_id", group.alias("group"))
+    own = F.pmod(mixed, blocks).cast("int")
+    places = F.when(F.array_contains("everywhere", F.col("doc_id")), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    met = keys.join(sizes, "key").select("doc_id", "turn", "key", "rows", own.alias("own"), F.explode(places).alias("place"))
+    split = F.col("rows") > BLOCK
+    group = F.when(split, F.xxhash64("key", "place")).otherwise(F.col("key"))
+    return met.select("doc_id", "turn", group.alias("group"), (split & (F.col("own") == F.col("place"))).alias("split"))
+
+
+def _by_element(rows: DataFrame, component: DataFrame) -> DataFrame:
+    """``doc_id`` and ``group`` for sets that share an ``element`` and are not all in one component.
+
+    An element of more than ``BLOCK`` rows is cut into blocks. Only pairs of different
+    components have to meet there, so the rows of its largest component are not paired
+    with each other: they go to the blocks of the other rows, which are few where
+    near copies make an element common.
+    """
+    large = save(rows.groupBy("element").count().where(F.col("count") > BLOCK).select("element"), "large-elements")
+    few = rows.join(large, "element", "left_anti").select("doc_id", F.col("element").alias("group"))
+    if large.isEmpty():
+        return few
+    many = rows.join(large, "element").join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    parts = many.groupBy("element", "component").count().groupBy("element").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.max("count").alias("inside"), (F.sum("count") - F.max("count")).alias("outside"),
+    )
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
+    all_of = lambda count: F.sequence(F.lit(0), blocks(count) - 1)
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), blocks(count)).cast("int")
+    met = many.join(parts, "element")
+    inside = met.where("component = main").select(
+        "doc_id", "element", own("inside").alias("one"), F.explode(all_of("outside")).alias("other")
+    )
+    outside = met.where("component <> main").withColumn("own", own("outside"))
+    across = outside.select("doc_id", "element", F.explode(all_of("inside")).alias("one"), F.col("own").alias("other"))
+    # Rows of one outer block already met beside the largest component; two blocks are told apart by a negative number.
+    pairs = outside.select("doc_id", "element", "own", F.explode(all_of("outside")).alias("with")).where("own <> with")
+    pairs = pairs.select("doc_id", "element", (-1 - F.least("own", "with")).alias("one"), F.greatest("own", "with").alias("other"))
+    dealt = inside.unionByName(across).unionByName(pairs)
+    return few.unionByName(dealt.select("doc_id", F.xxhash64("element", "one", "other").alias("group")))
 
 
 def _gathered(groups: DataFrame, described: DataFrame) -> DataFrame:
@@ -182,6 +218,13 @@ class _Forest:
     def __init__(self, size: int):
         self.parent = list(range(size))
 
+    def roots(self) -> np.ndarray:
+        """The root of every row."""
+        found = np.array(self.parent)
+        while (found != found[found]).any():
+            found = found[found]
+        return found
+
     def root(self, x: int) -> int:
         while self.parent[x] != x:
             self.parent[x] = self.parent[self.parent[x]]
@@ -211,6 +254,9 @@ def _links_where_texts_meet(met: DataFrame, n: int, percent: int) -> DataFrame:
                 group, forest = sets[start:end], _Forest(end - start)
                 bits, sizes = np.array([signature(x) for x in group]), np.array([len(x) for x in group])
                 for left, right in possible_pairs(bits, sizes, percent):
+                    roots = forest.roots()
+                    apart = roots[left] != roots[right]
+                    left, right = left[apart], right[apart]
                     for a, b in zip(left.tolist(), right.tolist()):
                         one, other = forest.root(a), forest.root(b)
                         if one != other and similar(group[a], group[b], percent):
@@ -222,20 +268,23 @@ def _links_where_texts_meet(met: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def _possible_in_groups(
-    group: np.ndarray, bits: np.ndarray, sizes: np.ndarray, percent: int
+    group: np.ndarray, bits: np.ndarray, sizes: np.ndarray, percent: int, component: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Possible pairs inside each run of ``group``; groups that fit in one node are compared at once."""
+    """Possible pairs of different components inside each run of ``group``.
+
+    Groups that fit in one node are compared at once.
+    """
     bounds = run_bounds(group)
     lengths = np.diff(bounds)
     left = np.repeat(bounds[1:], lengths) - np.arange(len(group))  # rows to the end of the group
     small = np.repeat(lengths <= FAN_OUT, lengths)
-    rows = leaves(bits, sizes)
+    rows = leaves(bits, sizes, component)
     for step in range(1, FAN_OUT):
         a = np.flatnonzero(small & (left > step))
         keep = rows.possible(a, a + step, percent)
         yield a[keep], a[keep] + step
     for start, end in zip(bounds[:-1][lengths > FAN_OUT].tolist(), bounds[1:][lengths > FAN_OUT].tolist()):
-        for a, b in possible_pairs(bits[start:end], sizes[start:end], percent):
+        for a, b in possible_pairs(bits[start:end], sizes[start:end], percent, component[start:end]):
             yield a + start, b + start
 
 
@@ -250,8 +299,8 @@ def _pairs_left(met: DataFrame, percent: int) -> DataFrame:
             meetings = np.stack([column(f"meeting{i}") for i in range(MEETINGS)], axis=1)
             bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), np.uint64).reshape(len(ids), -1)
             group = column("group")
-            for a, b in _possible_in_groups(group, bits, sizes, percent):
-                new = (component[a] != component[b]) & (meetings[a] != meetings[b]).all(axis=1)
+            for a, b in _possible_in_groups(group, bits, sizes, percent, component):
+                new = (meetings[a] != meetings[b]).all(axis=1)
                 a, b = a[new], b[new]
                 large = (sizes[a] > LARGE) & (sizes[b] > LARGE)
                 a, b = ids[a], ids[b]
@@ -320,9 +369,14 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     drop(described)
 
     keys = sets.select("doc_id", F.posexplode("meetings").alias("turn", "key"))
-    keys = save(keys.select("doc_id", F.xxhash64("turn", "key").alias("key")), "meetings")
-    groups = save(_in_groups(keys, "key"), "groups")
-    links = save(_links_where_texts_meet(_gathered(groups, docs.select("doc_id", "text")), n, percent), "links")
+    keys = save(keys.select("doc_id", "turn", F.xxhash64("turn", "key").alias("key")), "meetings")
+    groups = save(_meetings(keys), "groups")
+    links = save(_links_where_texts_meet(_gathered(groups.select("doc_id", "group"), docs.select("doc_id", "text")), n, percent), "links")
+    # Sets of a split key only met those of their own block.
+    blocks = groups.where("split").groupBy("doc_id").agg(
+        *[F.max(F.when(F.col("turn") == i, F.col("group"))).alias(f"block{i}") for i in range(MEETINGS)]
+    )
+    blocks = save(blocks, "blocks")
     drop(keys, groups)
     grouped = components(links)
 
@@ -333,17 +387,17 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
         "elements",
     )
     grouped_sets = save(
-        sets.join(component, "doc_id", "left").select(
+        sets.join(component, "doc_id", "left").join(blocks, "doc_id", "left").select(
             "doc_id", "size", F.coalesce("component", "doc_id").alias("component"), "bits",
-            *[F.col("meetings")[i].alias(f"meeting{i}") for i in range(MEETINGS)],
+            *[F.coalesce(f"block{i}", F.col("meetings")[i]).alias(f"meeting{i}") for i in range(MEETINGS)],
         ),
         "grouped-sets",
     )
-    drop(sets)
+    drop(sets, blocks)
     shared = elements.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = save(elements.join(shared.where("low < high"), "element").select("doc_id", "element"), "apart")
     drop(elements)
-    groups = save(_in_groups(apart, "element"), "groups")
+    groups = save(_by_element(apart, component), "groups")
     drop(apart)
     possible = save(_pairs_left(_gathered(groups, grouped_sets), percent), "pairs")
     drop(groups, grouped_sets)

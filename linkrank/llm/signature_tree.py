@@ -35,6 +35,9 @@ class Level:
     high: np.ndarray
     #: Elements that share a bit with another one of their set, at most.
     hidden: np.ndarray
+    #: Range of the groups that members are in; pairs of one group are not wanted.
+    first: np.ndarray
+    last: np.ndarray
 
     def parents(self) -> Level:
         starts = np.arange(0, len(self.low), FAN_OUT)
@@ -43,11 +46,14 @@ class Level:
             np.minimum.reduceat(self.low, starts),
             np.maximum.reduceat(self.high, starts),
             np.maximum.reduceat(self.hidden, starts),
+            np.minimum.reduceat(self.first, starts),
+            np.maximum.reduceat(self.last, starts),
         )
 
     def possible(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
         """Whether members of nodes ``a`` and ``b`` could reach a Jaccard similarity."""
         near = (100 * self.high[a] >= percent * self.low[b]) & (100 * self.high[b] >= percent * self.low[a])
+        near &= (self.first[a] != self.last[b]) | (self.last[a] != self.first[b])
         a, b = a[near], b[near]
         overlap = np.bitwise_count(self.bits[a] & self.bits[b]).sum(axis=1, dtype=np.int64)
         overlap += np.minimum(self.hidden[a], self.hidden[b])
@@ -56,16 +62,25 @@ class Level:
         return near
 
 
-def leaves(bits: np.ndarray, sizes: np.ndarray) -> Level:
+def leaves(bits: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> Level:
     """The lowest level: the sets themselves."""
     sizes = sizes.astype(np.int64)
-    return Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64))
-
-
-def possible_pairs(bits: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of the sets whose similarity may reach ``percent``, each pair once."""
-    order = np.argsort(sizes, kind="stable")
-    levels = [leaves(bits[order], sizes[order])]
+    return Level(bits, sizes, sizes, sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64), groups, groups)
+
+
+def possible_pairs(
+    bits: np.ndarray, sizes: np.ndarray, percent: int, groups: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of the sets whose similarity may reach ``percent``, each pair once.
+
+    Pairs within one of ``groups`` are left out. Sets of a large group lie side by
+    side in the tree, so whole nodes of them are passed over.
+    """
+    if groups is None:
+        groups = np.arange(len(sizes))
+    _, group, members = np.unique(groups, return_inverse=True, return_counts=True)
+    order = np.lexsort((sizes, np.where(members[group] > FAN_OUT, group + 1, 0)))
+    levels = [leaves(bits[order], sizes[order], group[order])]
     while len(levels[-1].low) > 1:
         levels.append(levels[-1].parents())
     zero = np.zeros(1, np.int64)

@@ -152,8 +152,8 @@ def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
 
-@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
-def test_near_duplicates_match_brute_force(docs, nothing, n, percent):
+def _groups_by_all_pairs(docs, n, percent):
+    """Set size and smallest linked id of each document."""
     sets = {}
     for row in docs.collect():
         words = [w.lower() if w.isascii() else w for w in _words(row.text)]
@@ -165,12 +165,39 @@ def test_near_duplicates_match_brute_force(docs, nothing, n, percent):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+@pytest.mark.parametrize("n,percent", [(3, 90), (5, 80)])
+def test_near_duplicates_match_brute_force(docs, nothing, n, percent):
     rows = near_duplicates.near_duplicate_groups(docs, n, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == _groups_by_all_pairs(docs, n, percent)
     assert len(rows) == docs.count()
     assert near_duplicates.near_duplicate_groups(nothing, n, percent).count() == 0
 
 
+def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch):
+    """Near copies by the hundred, and texts that share much with them, in blocks of a few rows."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 6)
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    shared = draw.choices(words, k=120)
+    texts = []
+    for i in range(220):
+        text = list(shared)
+        # From one changed word to so many that a text is only linked to some others, or to none.
+        for at in draw.sample(range(120), draw.choice([1, 1, 1, 2, 3, 4, 6]) if i < 160 else draw.randint(4, 9)):
+            text[at] = draw.choice(words)
+        texts.append(" ".join(text))
+    texts += [" ".join(shared[:60] + draw.choices(words, k=60)) for _ in range(30)]
+    draw.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).persist()
+    wanted = _groups_by_all_pairs(docs, 5, 80)
+    assert 40 < len({group for _, group in wanted.values()}) < 200
+    rows = near_duplicates.near_duplicate_groups(docs, 5, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == wanted
+
+
 def test_repeated_spans_match_brute_force(docs, nothing):
     texts = dict(sorted((r.doc_id, _words(r.text)) for r in docs.collect()))
     first: dict[tuple, int] = {}
