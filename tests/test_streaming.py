@@ -72,6 +72,17 @@ def test_first_seen_daily_and_audit(spark, workdir):
     assert rows["a"] == (3, 0, 1, 0, 2, 2)
 
 
+def test_files_that_landed_together_are_audited_in_one_batch(spark, workdir):
+    landing, audit = os.path.join(workdir, "landing"), os.path.join(workdir, "audit")
+    os.makedirs(landing)
+    _land(spark, landing, ["a", "b"])
+    _run(S.line_audit_updates(S.read_landing(spark, landing), audit, audit + "-ck", True))
+    _land(spark, landing, ["c"])
+    _run(S.line_audit_updates(S.read_landing(spark, landing), audit, audit + "-ck", True))
+    found = {r.file: r.batch for r in sinks.read_batches(spark, audit).collect()}
+    assert found == {"a": 0, "b": 0, "c": 1}
+
+
 def test_rank_refresh_equals_batch(spark, workdir):
     from linkrank.plans.pagerank import pagerank
     from linkrank.sources.csv import read_rank_csv
