@@ -83,6 +83,19 @@ def test_files_that_landed_together_are_audited_in_one_batch(spark, workdir):
     assert found == {"a": 0, "b": 0, "c": 1}
 
 
+def test_edges_seen_are_kept_off_the_heap(spark, workdir):
+    landing, out = os.path.join(workdir, "landing"), os.path.join(workdir, "edges")
+    os.makedirs(landing)
+    _land(spark, landing, ["a", "b", "c"])
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    query = S.ingest_distinct_edges(S.read_landing(spark, landing), out, out + "-ck", True)
+    _run(query)
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [9]
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get(provider) == before
+
+
 def test_rank_refresh_equals_batch(spark, workdir):
     from linkrank.plans.pagerank import pagerank
     from linkrank.sources.csv import read_rank_csv
