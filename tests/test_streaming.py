@@ -96,6 +96,20 @@ def test_edges_seen_are_kept_off_the_heap(spark, workdir):
     assert spark.conf.get(provider) == before
 
 
+def _batches(folder):
+    return sorted(name for name in os.listdir(folder) if name.startswith("batch="))
+
+
+def test_days_of_files_that_landed_together_are_counted_in_one_batch(spark, workdir):
+    landing, daily = os.path.join(workdir, "landing"), os.path.join(workdir, "daily")
+    os.makedirs(landing)
+    _land(spark, landing, ["a", "b", "c"])
+    _run(S.daily_edge_updates(S.read_landing(spark, landing), daily, daily + "-ck", True))
+    assert _batches(daily) == ["batch=000000000000"]
+    days = {str(r.day): r.edge_lines for r in S.read_daily_counts(spark, daily).collect()}
+    assert days == {"2026-02-01": 2, "2026-02-03": 2, "2026-01-30": 2}
+
+
 def test_rank_refresh_equals_batch(spark, workdir):
     from linkrank.plans.pagerank import pagerank
     from linkrank.sources.csv import read_rank_csv
