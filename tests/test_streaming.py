@@ -110,6 +110,16 @@ def test_days_of_files_that_landed_together_are_counted_in_one_batch(spark, work
     assert days == {"2026-02-01": 2, "2026-02-03": 2, "2026-01-30": 2}
 
 
+def test_degrees_of_files_that_landed_together_are_one_batch(spark, workdir):
+    landing, degrees = os.path.join(workdir, "landing"), os.path.join(workdir, "degrees")
+    os.makedirs(landing)
+    _land(spark, landing, ["a", "b", "c"])
+    _run(S.out_degree_updates(S.read_landing(spark, landing), degrees, degrees + "-ck", True))
+    assert _batches(degrees) == ["batch=000000000000"]
+    found = {r.src: r.out_degree for r in sinks.read_latest(spark, degrees, ["src"]).collect()}
+    assert found == {"1": 2, "2": 1, "3": 1}
+
+
 def test_rank_refresh_equals_batch(spark, workdir):
     from linkrank.plans.pagerank import pagerank
     from linkrank.sources.csv import read_rank_csv
