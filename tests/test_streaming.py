@@ -120,6 +120,16 @@ def test_degrees_of_files_that_landed_together_are_one_batch(spark, workdir):
     assert found == {"1": 2, "2": 1, "3": 1}
 
 
+def test_first_seen_of_files_that_landed_together_is_one_batch(spark, workdir):
+    landing, seen = os.path.join(workdir, "landing"), os.path.join(workdir, "seen")
+    os.makedirs(landing)
+    _land(spark, landing, ["a", "b"])
+    _run(S.first_seen_updates(S.read_landing(spark, landing), seen, seen + "-ck", True))
+    assert _batches(seen) == ["batch=000000000000"]
+    first = {r.node: str(r.first_seen) for r in sinks.read_latest(spark, seen, ["node"]).collect()}
+    assert first == {node: "2026-02-01 10:00:00" for node in ("1", "2", "3")}
+
+
 def test_rank_refresh_equals_batch(spark, workdir):
     from linkrank.plans.pagerank import pagerank
     from linkrank.sources.csv import read_rank_csv
