@@ -130,6 +130,15 @@ def test_first_seen_of_files_that_landed_together_is_one_batch(spark, workdir):
     assert first == {node: "2026-02-01 10:00:00" for node in ("1", "2", "3")}
 
 
+def test_files_that_landed_together_are_ranked_once(spark, workdir):
+    landing, store = os.path.join(workdir, "landing"), os.path.join(workdir, "store")
+    os.makedirs(landing)
+    _land(spark, landing, ["a", "b", "c"])
+    lines = S.read_landing(spark, landing)
+    _run(ranking.rank_refresh(lines, store, store + "-out", store + "-ck", iterations=1, available_now=True))
+    assert _batches(store) == ["batch=000000000000"]
+
+
 def test_rank_refresh_equals_batch(spark, workdir):
     from linkrank.plans.pagerank import pagerank
     from linkrank.sources.csv import read_rank_csv
