@@ -6,6 +6,10 @@ folder, ``batch=<id>``, replacing that folder if the batch is replayed after
 a failure; readers take the newest row per key.  Together with the query's
 checkpoint this gives exactly-once results without a table format.
 
+Counts and minima need no earlier result to go on from: a batch can write those of its own
+rows, with the column marked :data:`SUMMED` or :data:`SMALLEST`. Readers then combine the
+column's values of all batches, and the query keeps no state for them.
+
 From time to time the newest rows of all batches so far are written together, to
 ``full=<id>``.  Readers start from the last of these, so what they read does not grow with
 the age of the stream.  Folders before it may be removed by whoever keeps the storage.
@@ -22,6 +26,10 @@ from linkrank.sources import fs
 
 BATCH, FULL = "batch", "full"
 
+_COMBINE = "linkrank.combine"
+#: Metadata of a column whose values are combined over the batches, not replaced by the newest.
+SUMMED, SMALLEST = {_COMBINE: "sum"}, {_COMBINE: "min"}
+
 
 def batch_path(path: str, batch_id: int, kind: str = BATCH) -> str:
     """The folder of one micro-batch's output."""
@@ -76,7 +84,10 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 def read_latest(
     spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, until: int | None = None
 ) -> DataFrame:
-    """The newest row per key of an :func:`upsert_writer`'s output, up to batch ``until`` if given."""
+    """The newest row per key of an :func:`upsert_writer`'s output, up to batch ``until`` if given.
+
+    Columns written as :data:`SUMMED` or :data:`SMALLEST` are combined over all batches instead.
+    """
     batches = _complete(spark, path, BATCH)
     last = max(batches, default=-1) if until is None else until
     # A full table of the very last batch is only complete once nothing can replay it.
@@ -88,13 +99,16 @@ def read_latest(
             raise FileNotFoundError(f"no batch output under {path}")
         return spark.createDataFrame([], schema)
     df = spark.read.option("basePath", path).parquet(*later).withColumn(BATCH, F.col(BATCH).cast("long"))
+    combined = {f.name: f.metadata for f in df.schema if _COMBINE in f.metadata}
     if full:
         df = df.unionByName(spark.read.parquet(full[start]).withColumn(BATCH, F.lit(start).cast("long")))
     values = [c for c in df.columns if c not in keys and c != BATCH]
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    replaced = [c for c in values if c not in combined]
+    rows = [getattr(F, how[_COMBINE])(c).alias(c, metadata=how) for c, how in combined.items()]
+    if replaced:
+        rows.append(F.max_by(F.struct(*replaced), F.col(BATCH)).alias("_row"))
+    latest = df.groupBy(*keys).agg(*rows)
+    return latest.select(*keys, *[c if c in combined else F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def latest_batch(spark: SparkSession, path: str, before: int | None = None) -> str | None:

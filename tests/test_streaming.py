@@ -232,3 +232,32 @@ def test_upserts_read_the_same_from_full_tables(spark, workdir):
         want |= {r.k: r.v for r in batch.collect()}
         assert {r.k: r.v for r in sinks.read_latest(spark, workdir, ["k"]).collect()} == want
     assert sorted(os.listdir(workdir))[-2:] == ["full=000000000001", "full=000000000003"]
+
+
+def test_days_are_counted_without_state(spark, workdir):
+    landing, daily = os.path.join(workdir, "landing"), os.path.join(workdir, "daily")
+    os.makedirs(landing)
+    for names in ("ab", "c"):
+        _land(spark, landing, names)
+        query = S.daily_edge_updates(S.read_landing(spark, landing), daily, daily + "-ck", True)
+        _run(query)
+        assert query.lastProgress.stateOperators == []
+    days = {str(r.day): (r.edge_lines, r.distinct_edges) for r in S.read_daily_counts(spark, daily).collect()}
+    assert days == {"2026-02-01": (2, 2), "2026-02-03": (2, 2), "2026-01-30": (2, 2)}
+
+
+def test_counts_and_minima_of_all_batches_are_combined(spark, workdir):
+    write = sinks.upsert_writer(workdir, ["k"], full_every=2)
+    want = {}
+    for batch, (k, n) in enumerate([("a", 5), ("b", 3), ("a", 7), ("b", 1), ("a", 2)]):
+        row = spark.createDataFrame([(k, n, n, n)], "k string, total long, least long, newest long")
+        row = row.select(
+            "k", F.col("total").alias("total", metadata=sinks.SUMMED),
+            F.col("least").alias("least", metadata=sinks.SMALLEST), "newest",
+        )
+        write(row, batch)
+        write(row, batch)  # replayed after a failure
+        total, least, _ = want.get(k, (0, n, n))
+        want[k] = total + n, min(least, n), n
+        found = sinks.read_latest(spark, workdir, ["k"]).collect()
+        assert {r.k: (r.total, r.least, r.newest) for r in found} == want
