@@ -261,3 +261,15 @@ def test_counts_and_minima_of_all_batches_are_combined(spark, workdir):
         want[k] = total + n, min(least, n), n
         found = sinks.read_latest(spark, workdir, ["k"]).collect()
         assert {r.k: (r.total, r.least, r.newest) for r in found} == want
+
+
+def test_first_seen_times_need_no_state_to_keep_the_earliest(spark, workdir):
+    landing, seen = os.path.join(workdir, "landing"), os.path.join(workdir, "seen")
+    os.makedirs(landing)
+    for name in ("c", "a"):
+        _land(spark, landing, [name])
+        query = S.first_seen_updates(S.read_landing(spark, landing), seen, seen + "-ck", True)
+        _run(query)
+        assert query.lastProgress.stateOperators == []
+    first = {r.node: str(r.first_seen) for r in sinks.read_latest(spark, seen, ["node"]).collect()}
+    assert first == {node: "2026-01-30 23:59:59" for node in ("1", "2", "3")}
