@@ -273,3 +273,15 @@ def test_first_seen_times_need_no_state_to_keep_the_earliest(spark, workdir):
         assert query.lastProgress.stateOperators == []
     first = {r.node: str(r.first_seen) for r in sinks.read_latest(spark, seen, ["node"]).collect()}
     assert first == {node: "2026-01-30 23:59:59" for node in ("1", "2", "3")}
+
+
+def test_only_the_edges_seen_are_state_of_the_degrees(spark, workdir):
+    landing, degrees = os.path.join(workdir, "landing"), os.path.join(workdir, "degrees")
+    os.makedirs(landing)
+    for name in ("a", "b", "c"):
+        _land(spark, landing, [name])
+        query = S.out_degree_updates(S.read_landing(spark, landing), degrees, degrees + "-ck", True)
+        _run(query)
+        assert [s.operatorName for s in query.lastProgress.stateOperators] == ["dedupe"]
+    found = {r.src: r.out_degree for r in sinks.read_latest(spark, degrees, ["src"]).collect()}
+    assert found == {"1": 2, "2": 1, "3": 1}
