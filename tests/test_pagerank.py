@@ -167,3 +167,15 @@ def test_saved_state_belongs_to_one_graph(spark, workdir):
         assert iterate(graph, 1, state_dir=workdir).count() == 2
     with prepare_graph(second) as graph, pytest.raises(ValueError, match="another run"):
         iterate(graph, 1, state_dir=workdir)
+
+
+def test_small_graphs_get_one_partition_for_each_core(spark):
+    shuffles = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(shuffles)
+    spark.conf.set(shuffles, "200")
+    try:
+        graph = prepare_graph(spark.createDataFrame([("1", "2"), ("2", "1")], "src string, dst string"))
+        graph.release()
+    finally:
+        spark.conf.set(shuffles, before)
+    assert graph.partitions == spark.sparkContext.defaultParallelism
