@@ -7,9 +7,13 @@ from collections import defaultdict, deque
 
 import pytest
 
-from linkrank.operators import density, islands, reach, traps
+from pyspark.sql import functions as F
+
+from linkrank.operators import density, islands, numbering, reach, traps
 from linkrank.plans import structure_tables as S
 from linkrank.plans.graph_tables import edge_lines
+from linkrank.plans.pagerank import arrange
+from linkrank.sources.workspace import Workspace
 
 
 def _random_graph(seed: int) -> list[tuple[str, str]]:
@@ -115,6 +119,37 @@ def test_cores(graph):
     assert dict(map(tuple, density.cores(frame).collect())) == want
 
 
+def test_cores_while_many_pages_change(spark):
+    # Made-up graph: four pages that all link to each other, and a tail that leads away from them.
+    edges = [(a, b) for a in "abcd" for b in "abcd"] + list(zip("defgh", "efghi"))
+    frame = spark.createDataFrame(edges, "src string, dst string")
+    want = dict.fromkeys("abcd", 3) | dict.fromkeys("efghi", 1)
+    for few in (0, 2):
+        assert dict(map(tuple, density.cores(frame, few=few).collect())) == want
+
+
+def test_pages_with_one_hash_get_ids_anew(spark, monkeypatch):
+    hashed = numbering.page_id
+    monkeypatch.setattr(numbering, "page_id", lambda name, seed: hashed(name, seed) if seed else F.length(name).cast("long"))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "b")], "src string, dst string")
+    with Workspace(spark) as work:
+        pages, links = numbering.numbered(edges, work)
+        names = {r.id: r.node for r in pages.collect()}
+        assert sorted(names.values()) == ["a", "b", "c"]
+        assert sorted((names[r.a], names[r.b]) for r in links.collect()) == [("a", "b"), ("b", "c")]
+
+
+def test_core_rounds_leave_links_in_place(spark):
+    # Made-up graph: a long chain takes a round for each page, and few pages change in each.
+    chain = [(str(i), str(i + 1)) for i in range(40)] + [("0", "x"), ("x", "1")]
+    near = spark.createDataFrame([p for a, b in chain for p in ((a, b), (b, a))], "src string, dst string")
+    with arrange(near, {"core": F.count("*")}, partitions=7, cache=True) as graph:
+        few = spark.createDataFrame([("3",)], "dst string")
+        passed = density._passed(graph, graph.sources.select("src", "hot", "core"), few)
+        assert {(r.src, r.core) for r in passed.collect()} == {("2", 2), ("4", 2)}
+        assert "Exchange hashpartitioning" not in passed._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+
+
 def test_triangles(graph):
     frame, edges = graph
     near, (_, _, nodes) = _near(edges), _sides(edges)
