@@ -162,6 +162,13 @@ def test_triangles(graph):
     assert not nodes
 
 
+def test_triangles_need_one_row_for_each_pair(spark):
+    lists = spark.createDataFrame([(i, [100, 101, 102]) for i in range(50)] + [(100, [101, 102])], "low long, above array<long>")
+    asked = {(r.x, r.y): r.further for r in density.questions(lists).collect()}
+    assert len(asked) == 101  # of 152 pairs; the last page above another is asked nothing
+    assert asked[7, 100] == [101, 102] and asked[7, 101] == [102] and asked[100, 101] == [102]
+
+
 @pytest.mark.parametrize("query", [S.web_islands, S.web_rank_traps, S.web_click_depth, S.web_rank_supporters, S.web_cores, S.web_triangles])
 def test_tables_without_edges(spark, tmp_path, query):
     lines = [("f", 1, "# only a comment", None), ("f", 2, "", None)]
