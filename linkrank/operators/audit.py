@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.tokens import BLANK, COMMENT, EDGE, ONE_TOKEN
+from linkrank.functions.tokens import BLANK, COMMENT, EDGE, LINE_KINDS, ONE_TOKEN
 from linkrank.operators.edges import classify_lines
 
 AUDIT_COLUMNS = (
@@ -17,20 +17,27 @@ AUDIT_COLUMNS = (
 def line_audit(lines: DataFrame, group: str = "file") -> DataFrame:
     """Per ``group``: all lines, each line class, and distinct edges.
 
-    Lines are classified once; the class counts are partial aggregates and
-    the distinct-edge count is Spark's two-phase distinct aggregation, so a
-    large file never becomes one task's whole input.
+    Lines are classified once and then dealt out by their edge, other lines by their place,
+    before any are counted. A task so holds the distinct edges of one partition, however many
+    lines it reads, and a large file never becomes one task's whole input.
     """
-    classified = classify_lines(lines)
     kind = F.col("kind")
-    pair = F.when(kind == EDGE, F.struct("src", "dst"))
-    return classified.groupBy(group).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(kind == BLANK, 1)).alias("blank_lines"),
-        F.count(F.when(kind == COMMENT, 1)).alias("comment_lines"),
-        F.count(F.when(kind == ONE_TOKEN, 1)).alias("one_token_lines"),
-        F.count(F.when(kind == EDGE, 1)).alias("edge_lines"),
-        F.count_distinct(pair).alias("distinct_edges"),
+    place = F.when(kind != EDGE, F.monotonically_increasing_id()).alias("_place")
+    key = [group, "src", "dst", "_place"]
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = classify_lines(lines).select(group, "kind", "src", "dst", place).repartition(partitions, *key)
+    counted = dealt.groupBy(*key, "kind").agg(F.count(F.lit(1)).alias("_n"))
+
+    def lines_of(*kinds: str) -> Column:
+        return F.coalesce(F.sum(F.when(kind.isin(*kinds), F.col("_n"))), F.lit(0).cast("long"))
+
+    return counted.groupBy(group).agg(
+        lines_of(*LINE_KINDS).alias("lines"),
+        lines_of(BLANK).alias("blank_lines"),
+        lines_of(COMMENT).alias("comment_lines"),
+        lines_of(ONE_TOKEN).alias("one_token_lines"),
+        lines_of(EDGE).alias("edge_lines"),
+        F.count(F.when(kind == EDGE, 1)).alias("distinct_edges"),
     )
 
 

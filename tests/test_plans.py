@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from linkrank.operators.audit import line_audit
 from linkrank.operators.edges import edges_from_lines
 from linkrank.operators.rank_steps import contrib_split, rank_init_sources
 from linkrank.plans.pagerank import iterate, prepare_graph, rank_step
@@ -90,3 +91,10 @@ def test_step_joins_split_a_hub(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 5000 and max(sizes) < 2500
+
+
+def test_audit_deals_lines_out_before_counting(spark, sf001):
+    plan = _plan(line_audit(spark.read.parquet(f"{sf001}/web_lines.parquet"))).split("== Initial Plan ==")[0]
+    # Read from the scan upwards, lines meet an exchange before any aggregate.
+    steps = re.findall(r"(Exchange|HashAggregate|Scan parquet)", plan)
+    assert steps[-2:] == ["Exchange", "Scan parquet"], plan
