@@ -10,6 +10,7 @@ from linkrank.operators.audit import line_audit
 from linkrank.operators.edges import edges_from_lines
 from linkrank.operators.rank_steps import contrib_split, rank_init_sources
 from linkrank.plans.pagerank import iterate, prepare_graph, rank_step
+from linkrank.plans.reports import with_previous
 
 
 def _plan(df):
@@ -93,6 +94,14 @@ def test_step_joins_split_a_hub(spark):
     assert sum(sizes) == 5000 and max(sizes) < 2500
 
 
+def test_settling_keeps_rank_vectors_in_place(spark):
+    edges = spark.createDataFrame([(str(i), str(i * 7 % 400)) for i in range(400)], "src string, dst string")
+    with prepare_graph(edges, partitions=11, cache=True) as graph:
+        first = with_previous(graph, graph.initial_ranks().checkpoint()).checkpoint()
+        plan = _outer_plan(_plan(with_previous(graph, first.select("node", "rank"))))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, 11\), ENSURE_REQUIREMENTS", plan) == ["dst"], plan
+
+
 def test_audit_deals_lines_out_before_counting(spark, sf001):
     plan = _plan(line_audit(spark.read.parquet(f"{sf001}/web_lines.parquet"))).split("== Initial Plan ==")[0]
     # Read from the scan upwards, lines meet an exchange before any aggregate.
