@@ -179,3 +179,17 @@ def test_small_graphs_get_one_partition_for_each_core(spark):
     finally:
         spark.conf.set(shuffles, before)
     assert graph.partitions == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("partitions", [2, 16])
+def test_dead_ends_wait_for_the_last_iteration(spark, partitions):
+    hub = [("hub", f"end{i}") for i in range(300)] + [("hub", "a"), ("a", "b"), ("b", "hub"), ("b", "end7"), ("a", "a")]
+    df = spark.createDataFrame(hub, "src string, dst string")
+    with prepare_graph(df, partitions=partitions, cache=True) as graph:
+        want = ranks(iterate(graph, 6))
+    with prepare_graph(df, partitions=partitions, cache=True, mark_onward=True) as graph:
+        onward = graph.onward()
+        left = [x.count() for x in (onward.edges, onward.hot_edges) if x is not None]
+        got = ranks(iterate(graph, 6))
+    assert sum(left) == 4  # of 305
+    assert "end7" in got and close(got, want)

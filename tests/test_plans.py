@@ -107,3 +107,10 @@ def test_audit_deals_lines_out_before_counting(spark, sf001):
     # Read from the scan upwards, lines meet an exchange before any aggregate.
     steps = re.findall(r"(Exchange|HashAggregate|Scan parquet)", plan)
     assert steps[-2:] == ["Exchange", "Scan parquet"], plan
+
+
+def test_hot_edges_have_no_more_tasks_than_the_others(spark):
+    hub = [("hub", str(i)) for i in range(400)] + [(str(i), "hub") for i in range(400)]
+    edges = spark.createDataFrame(hub, "src string, dst string").repartition(40)
+    with prepare_graph(edges, partitions=3, grouped_dedup=True, cache=True) as graph:
+        assert graph.hot_edges.rdd.getNumPartitions() <= 3
